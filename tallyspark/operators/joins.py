@@ -1,0 +1,21 @@
+"""Join helpers: broadcast only what has been measured to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a lookup table may have to be shipped to every task.  Lookup rows in
+# this library are a few short fields, so this keeps a broadcast to tens of MB.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    The count stops after ``max_rows + 1`` rows.  Beyond the bound the
+    table is returned unchanged, so the join falls back to a shuffled join,
+    where adaptive execution splits skewed keys.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
