@@ -113,8 +113,8 @@ def program_row_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def program_component_percents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each program body row's gender percentages of its total."""
-    rows = row_total(program_sheet_rows(sheet_cells(spark, data_dir)), GENDER_MEASURES)
-    rows = component_percents(rows, GENDER_MEASURES)
+    rows = fill_missing(program_sheet_rows(sheet_cells(spark, data_dir)), GENDER_MEASURES)
+    rows = component_percents(row_total(rows, GENDER_MEASURES), GENDER_MEASURES)
     return rows.select("src", "row_idx", "total", *PCT_COLUMNS)
 
 

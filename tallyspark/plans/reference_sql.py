@@ -11,6 +11,25 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(package: str, name: str) -> str:
-    """The text of ``<name>.sql`` stored in ``package``."""
+_SHARED = "-- with:"
+
+
+def _read(package: str, name: str) -> str:
     return resources.files(package).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
+def reference_sql(package: str, name: str) -> str:
+    """The statement in ``<name>.sql`` stored in ``package``.
+
+    A file may start with ``-- with: <shared>``: the common table
+    expressions of ``<shared>.sql`` (in the same package) are then placed in
+    front of it, so several statements can share one definition of the
+    cleaned rows.  The rest of the file is a final SELECT, optionally
+    preceded by ``, name AS (...)`` for more expressions.
+    """
+    text = _read(package, name)
+    first, _, rest = text.partition("\n")
+    if not first.startswith(_SHARED):
+        return text
+    shared = _read(package, first[len(_SHARED):].strip())
+    return f"WITH {shared.strip()}\n{rest}"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from compare import assert_same_rows
 
 from tallyspark.plans.programs import jobs
@@ -9,7 +10,23 @@ from tallyspark.plans.reference_sql import reference_sql
 
 PKG = "tallyspark.plans.programs"
 
+CASES = [
+    (jobs.clean_programs, "clean_programs"),
+    (jobs.fill_down, "fill_down"),
+    (jobs.drop_empty_program_rows, "drop_empty_rows"),
+    (jobs.fill_missing_measures, "fill_missing"),
+    (jobs.program_row_totals, "row_total"),
+    (jobs.program_component_percents, "component_percents"),
+    (jobs.faculty_headcounts, "faculty_headcounts"),
+    (jobs.program_headcounts, "program_headcounts"),
+    (jobs.group_sum, "group_sum"),
+    (jobs.share_within_faculty, "share_within_group"),
+    (jobs.split_program_measures, "split_measures"),
+    (jobs.program_summary_by_faculty, "program_summary_by_faculty"),
+]
 
-def test_clean_programs_matches_sql(spark, medium_dir):
-    n = assert_same_rows(jobs.clean_programs(spark, medium_dir), reference_sql(PKG, "clean_programs"), medium_dir)
+
+@pytest.mark.parametrize(("job", "sql"), CASES, ids=[c[1] for c in CASES])
+def test_program_job_matches_sql(spark, medium_dir, job, sql):
+    n = assert_same_rows(job(spark, medium_dir), reference_sql(PKG, sql), medium_dir)
     assert n > 0
