@@ -40,3 +40,21 @@ INTAKE_BLOCKS = 10
 
 # Label text that marks subtotal and grand-total rows.
 SUBTOTAL_MARKER = "Total"
+
+# Units-enrolled reports: a 23-row table; cells 5, 11 and 17 hold the three
+# seasons; rows 0-20 are percentages by units taken, row 21 is not used and
+# row 22 holds the base headcounts.
+UNITS_SUFFIX = "units_enrolled.pdf"
+SEASON_CELLS = {"summer": 5, "fall": 11, "spring": 17}
+SEASON_START = 5
+SEASON_STEP = 6
+UNITS_TABLE_ROWS = 23
+UNITS_LAST_LABELLED = 20
+UNITS_SKIPPED_ROW = 21
+UNITS_BASE_ROW = 22
+
+# Graduate-outcome reports.
+OUTCOME_PREFIX = "outcomes/"
+TITLE_MARKER = "B.C. Baccalaureate Outcomes"
+INSTITUTION_MARKER = "Aldermoor University"
+PERCENT_Y_NAME = "Percentage"
