@@ -79,3 +79,11 @@ def split_measures(df: DataFrame, ids: list[str], measures: dict[str, str], x: s
         ).alias("_m"),
     )
     return stacked.select(*ids, f"_m.{name}", "x", f"_m.{value}")
+
+
+def union_by_name(frames: list[DataFrame]) -> DataFrame:
+    """Append tables by column name, keeping duplicates; missing columns become NULL."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
