@@ -200,3 +200,8 @@ def clean_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean subject name of every title page."""
     pages = distinct_pages(report_pages(spark, data_dir), ("text",)).filter(F.col("text").contains(TITLE_MARKER))
     return pages.select(*PAGE_KEY, subject_of(F.col("text")).alias("subject"))
+
+
+def report_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every table row of every distinct report page, numbered within page and table."""
+    return table_rows(distinct_pages(report_pages(spark, data_dir), ("tables",)))

@@ -156,3 +156,17 @@ def build_views(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, catalog = build_all(spark, data_dir)
     meta = catalog.select("category", "view", "category_title", "category_pos", "view_pos", "title", "kind")
     return rows.join(F.broadcast(meta), ["category", "view"], "inner")
+
+
+def union_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age and new-intake view rows of all workbooks appended into one long table."""
+    cells = sheet_cells(spark, data_dir)
+    ages = age_distribution_rows(cells).select(
+        F.lit("age").alias("category"), "src", "row_idx", F.col("age").cast("string").alias("x"),
+        F.col("count").cast("double").alias("y"),
+    )
+    new = intake_distribution_rows(cells).select(
+        F.lit("new").alias("category"), "src", "row_idx", F.col("faculty").alias("x"),
+        F.col("count").cast("double").alias("y"),
+    )
+    return union_by_name([ages, new])

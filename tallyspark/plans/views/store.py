@@ -51,3 +51,25 @@ def materialize(
         rows, catalog = build()
         write_snapshot(rows, catalog, path)
     return read_snapshot(spark, path, columns)
+
+
+def snapshot_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the stored view rows and catalog as a fresh snapshot and read the rows back."""
+    from tallyspark.session import new_work_dir
+    from tallyspark.sources.tables import view_catalog, view_rows
+
+    rows = view_rows(spark, data_dir)
+    path = new_work_dir(spark, "snapshot")
+    write_snapshot(rows, view_catalog(spark, data_dir), path)
+    back = spark.read.schema(rows.schema).parquet(f"{path}/{ROWS}")
+    return back.select(*rows.columns)
+
+
+def materialize_views(spark: SparkSession, data_dir: str, refresh: bool = False) -> DataFrame:
+    """Serve built views from a stored snapshot, building it first when forced or missing."""
+    from tallyspark.plans.views.build import BUILT_COLUMNS, build_all
+    from tallyspark.session import work_root
+
+    path = f"{work_root(spark)}/views-snapshot"
+    rows, _ = materialize(spark, path, lambda: build_all(spark, data_dir), refresh, BUILT_COLUMNS)
+    return rows
