@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.operators.materialize import materialize
 from tallyspark.session import checkpoint_root
 
 # Largest group that may be ranked inside a single task.
@@ -41,8 +42,10 @@ def rank_within(
 
     Every order must be a total order inside each group (end it with a
     unique column) so that positions are deterministic.  Group keys must not
-    be NULL.  One size check serves all orders.
+    be NULL.  One size check serves all orders; the input is materialised
+    first, so the check and the ranking read it without recomputing it.
     """
+    df = materialize(df)
     if largest_group(df, by) <= max_group_rows:
         # One exchange on the group key, one sort per order.
         return df.withColumns(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions import whole_number
+from tallyspark.operators.materialize import materialize
 from tallyspark.operators.ordered import CHUNK_ROWS, CountBefore, LastSeen, NextSeen, ordered_scan
 from tallyspark.operators.ranking import MAX_GROUP_ROWS, rank_within
 from tallyspark.operators.sheets import SHEET_KEY, SheetReader
@@ -70,7 +71,8 @@ def intake_blocks(
             "is_end": F.coalesce(F.col("faculty") == F.lit(sentinel), F.lit(False)),
         }
     )
-    rows = rows.withColumn("end_year", F.when(F.col("is_end"), F.col("year")))
+    # The second scan summarises these rows and joins back to them: read them once.
+    rows = materialize(rows.withColumn("end_year", F.when(F.col("is_end"), F.col("year"))))
     rows = ordered_scan(
         rows,
         SHEET_KEY,
@@ -117,7 +119,7 @@ def sentinel_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_blocks(spark: SparkSession, data_dir: str, n: int = INTAKE_BLOCKS) -> DataFrame:
     """Each intake sheet's first ``n`` ended blocks with their year and row count."""
-    blocks = intake_blocks(sheet_cells(spark, data_dir))
+    blocks = materialize(intake_blocks(sheet_cells(spark, data_dir)))
     ends = blocks.filter(F.col("is_end") & (F.col("block") < F.lit(n))).select(
         "src", "block", F.col("year").alias("fiscal_year")
     )
@@ -145,7 +147,7 @@ def intake_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def intake_growth_rows(cells: DataFrame, n_blocks: int = INTAKE_BLOCKS) -> DataFrame:
     """Rows of the first blocks with each faculty's percent of its year's total."""
     rows = first_block_rows(intake_blocks(cells), n_blocks)
-    rows = rows.drop("fiscal_year").withColumnRenamed("block_year", "fiscal_year")
+    rows = materialize(rows.drop("fiscal_year").withColumnRenamed("block_year", "fiscal_year"))
     rows = group_totals(rows, ["src", "fiscal_year"], "count", "_year_total")
     return rows.select(
         "src",

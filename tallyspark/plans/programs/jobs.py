@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions import title_case, whole_number
+from tallyspark.operators.materialize import materialize
 from tallyspark.operators.ordered import CHUNK_ROWS, LastSeen, ordered_scan
 from tallyspark.operators.ranking import MAX_GROUP_ROWS, rank_within
 from tallyspark.operators.sheets import SHEET_KEY, SheetReader
@@ -171,7 +172,7 @@ def group_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def share_within_faculty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each program row's percentage of its faculty's total in the same workbook."""
-    programs = clean_programs(spark, data_dir)
+    programs = materialize(clean_programs(spark, data_dir))
     shared = share_within_group(programs, "total", ["src", "faculty"], "share")
     return shared.select("src", "row_idx", "faculty", "total", "share")
 

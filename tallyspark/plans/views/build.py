@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions import slug_label
+from tallyspark.operators.materialize import materialize
 from tallyspark.operators.tidy import union_by_name
 from tallyspark.plans.ages.jobs import age_distribution_rows
 from tallyspark.plans.intake.jobs import intake_distribution_rows, intake_growth_rows
@@ -81,7 +82,8 @@ def headcount_views(counts: DataFrame, category: str, label: str) -> DataFrame:
 
 def built_view_rows(cells: DataFrame, pages: DataFrame, specs: DataFrame) -> DataFrame:
     """Rows of every view built from workbook cells and report pages."""
-    programs = clean_program_rows(cells)
+    # Shared by the faculty and program views: computed once.
+    programs = materialize(clean_program_rows(cells))
     parts = [
         headcount_views(faculty_headcount_rows(programs), "faculty", "faculty"),
         headcount_views(program_headcount_rows(programs), "programs", "program"),
