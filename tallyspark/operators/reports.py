@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.operators.joins import broadcast_if_small
-
 PAGE_KEY = ["src", "page_idx"]
 
 
@@ -55,13 +53,14 @@ def src_prefix(pages: DataFrame, prefix: str) -> DataFrame:
 def first_trigger_pages(pages: DataFrame, triggers: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
     """Per report and trigger, the lowest page whose text contains the trigger.
 
-    ``triggers`` holds one ``trigger`` column; it is a small configuration
-    table, measured before it is broadcast.  Pages with NULL text fire
+    ``triggers`` holds one ``trigger`` column of a small configuration
+    table; the containment test is a non-equi join, which Spark runs as a
+    broadcast nested-loop join against that small table.  Pages with NULL text fire
     nothing.  ``extra`` adds values taken from the fired page (for example
     its tables), computed with ``min_by`` so duplicates of a page agree.
     Output: ``src, trigger, page_idx`` and the ``extra`` columns.
     """
-    trig = broadcast_if_small(triggers.select("trigger").distinct())
+    trig = triggers.select("trigger").distinct()
     hits = pages.join(trig, F.col("text").contains(F.col("trigger")), "inner")
     extra = extra or {}
     return hits.groupBy("src", "trigger").agg(

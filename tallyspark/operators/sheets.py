@@ -13,7 +13,6 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.operators.joins import broadcast_if_small
 from tallyspark.operators.ordered import CHUNK, CHUNK_ROWS, add_chunk, cluster_by_chunk
 
 SHEET_KEY = ["src", "sheet"]
@@ -54,8 +53,13 @@ class SheetReader:
     ``columns`` maps output names to exact header texts.  Without
     ``require`` every sheet of that name is read; otherwise only sheets
     whose header row has the required names (and, with ``at_first_col``,
-    that name in column 0).  The header table is measured once and
-    broadcast when small.
+    that name in column 0).
+
+    The header table (one row per sheet) is joined to the body cells on
+    (src, sheet).  The join strategy is left to Spark: it broadcasts the
+    header when its estimated or, under adaptive execution, measured size
+    is below the broadcast threshold, and otherwise shuffles both sides and
+    splits the partitions of very large sheets.
     """
 
     def __init__(
@@ -79,7 +83,7 @@ class SheetReader:
 
     @cached_property
     def header(self) -> DataFrame:
-        return broadcast_if_small(sheet_header(self.base, *self._header_args))
+        return sheet_header(self.base, *self._header_args)
 
     def _named_cells(self) -> DataFrame:
         body = self.base.filter(F.col("row_idx") > F.lit(self.header_row))

@@ -22,7 +22,6 @@ from tallyspark.functions import (
     slug_label,
     trim_label,
 )
-from tallyspark.operators.joins import broadcast_if_small
 from tallyspark.operators.reports import (
     PAGE_KEY,
     anchored_rows,
@@ -48,7 +47,7 @@ def subject_of(text: Column, marker: str = INSTITUTION_MARKER) -> Column:
 def fired_specs(pages: DataFrame, specs: DataFrame) -> DataFrame:
     """Per report and spec: the fired page and its tables, with the spec's settings."""
     fired = first_trigger_pages(pages, specs, extra={"tables": F.col("tables")})
-    return fired.join(broadcast_if_small(specs.select(*SPEC_COLUMNS)), "trigger")
+    return fired.join(specs.select(*SPEC_COLUMNS), "trigger")
 
 
 def extracted_rows(pages: DataFrame, specs: DataFrame) -> DataFrame:

@@ -157,7 +157,7 @@ def build_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of all views in six categories with their catalog titles, kinds and order."""
     rows, catalog = build_all(spark, data_dir)
     meta = catalog.select("category", "view", "category_title", "category_pos", "view_pos", "title", "kind")
-    return rows.join(F.broadcast(meta), ["category", "view"], "inner")
+    return rows.join(meta, ["category", "view"], "inner")
 
 
 def union_views(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions import keyword_match, round2
-from tallyspark.operators.joins import broadcast_if_small
 from tallyspark.operators.ranking import MAX_GROUP_ROWS, rank_within
 from tallyspark.operators.stats import summarize
 from tallyspark.operators.tidy import group_totals, percent_of

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.operators.joins import broadcast_if_small
 from tallyspark.plans.layouts import (
     AGE_HEADER_ROW,
     AGE_LABEL,
@@ -54,7 +53,7 @@ def named_sheet_cells(cells: DataFrame) -> DataFrame:
         .agg(F.min("value").alias("column"))
     )
     body = c.filter(F.col("row_idx") > F.col("_hrow")).dropDuplicates(CELL_KEY)
-    named = body.join(broadcast_if_small(header), ["src", "sheet", "col_idx"], "inner")
+    named = body.join(header, ["src", "sheet", "col_idx"], "inner")
     return named.select("src", "sheet", "row_idx", "column", "value", "kind")
 
 
