@@ -79,9 +79,10 @@ def ordered_scan(
 
     The per-chunk summaries are taken from ``df`` unless ``summary_source``
     is given: any DataFrame with the same keys, chunk, order and scanned
-    columns whose non-null values at each position agree with ``df`` (for
-    example the raw cells of one column, which can be summarised with a
-    map-side partial aggregate).  Only ``LastSeen`` and ``NextSeen`` may use
+    columns whose non-null values at each position agree with ``df`` and
+    which has at least one row in every chunk of ``df`` (for example all
+    cells of a sheet with the scanned column masked, which can be
+    summarised with a map-side partial aggregate).  Only ``LastSeen`` and ``NextSeen`` may use
     a separate source, since repeats would change counts.
     """
     if summary_source is not None and any(isinstance(s, CountBefore) for s in scans):

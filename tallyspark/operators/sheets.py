@@ -108,11 +108,14 @@ class SheetReader:
         return named.groupBy(*SHEET_KEY, CHUNK, "row_idx").agg(*aggs)
 
     def column_cells(self, name: str) -> DataFrame:
-        """Non-null cells of one named column: ``src, sheet, _chunk, row_idx, <name>``.
+        """Every body cell as ``src, sheet, _chunk, row_idx, <name>``, where
+        ``<name>`` holds the cell's text for cells of that column and NULL
+        for all others.
 
         Used to summarise a column per chunk straight from the cells, with a
         map-side partial aggregate, instead of re-shuffling whole rows.
+        Every chunk that has a row has a cell here, so it gets a summary.
         """
         named = self._named_cells()
-        hit = (F.col("col_idx") == F.col(f"_c_{name}")) & F.col("value").isNotNull()
-        return named.filter(hit).select(*SHEET_KEY, CHUNK, "row_idx", F.col("value").alias(name))
+        hit = F.col("col_idx") == F.col(f"_c_{name}")
+        return named.select(*SHEET_KEY, CHUNK, "row_idx", F.when(hit, F.col("value")).alias(name))

@@ -63,7 +63,10 @@ def intake_blocks(
     reader = intake_reader(cells, chunk_rows)
     rows = drop_subtotals(reader.rows(), "fiscal_year", marker).withColumn("count", whole_number(F.col("count")))
     year_cells = reader.column_cells("fiscal_year")
-    year_cells = year_cells.filter(~F.col("fiscal_year").contains(marker))
+    # A subtotal row is skipped, so its label never becomes the carried year.
+    year_cells = year_cells.withColumn(
+        "fiscal_year", F.when(~F.col("fiscal_year").contains(marker), F.col("fiscal_year"))
+    )
     rows = ordered_scan(rows, SHEET_KEY, "row_idx", [LastSeen("fiscal_year", "year")], summary_source=year_cells)
     rows = rows.withColumns(
         {

@@ -78,8 +78,14 @@ def with_subject(rows: DataFrame, titles: DataFrame) -> DataFrame:
     return joined.withColumn("subject", F.when(on_time, F.col("subject")).otherwise(F.lit(""))).drop("title_page")
 
 
-def outcome_metric_rows(pages: DataFrame, specs: DataFrame) -> DataFrame:
-    """The survey metrics of every report with cleaned labels, parsed values and subject."""
+def outcome_metric_rows(
+    pages: DataFrame, specs: DataFrame, title: str = TITLE_MARKER, marker: str = INSTITUTION_MARKER
+) -> DataFrame:
+    """The survey metrics of every report with cleaned labels, parsed values and subject.
+
+    ``title`` is the line that marks a report's title page and ``marker``
+    the institution line that precedes the subject line on it.
+    """
     rows = extracted_rows(pages, specs)
     is_pct = F.col("y_name") == F.lit(PERCENT_Y_NAME)
     raw_value = F.replace(cell(F.col("cells"), F.col("value_idx")), F.lit(","), F.lit(""))
@@ -92,7 +98,7 @@ def outcome_metric_rows(pages: DataFrame, specs: DataFrame) -> DataFrame:
         parse_percent(raw_value, is_pct).alias("value"),
         F.when(is_pct, F.lit("%")).alias("unit"),
     )
-    stamped = with_subject(rows, title_pages(pages))
+    stamped = with_subject(rows, title_pages(pages, title, marker))
     return stamped.select("src", "view", "pos", "subject", "label", "value", "unit")
 
 
