@@ -57,25 +57,37 @@ def rank_within(
 
 
 def _rank_by_ranges(df: DataFrame, by: list[str], order: list[Column], out: str) -> DataFrame:
-    spark = df.sparkSession
-    checkpoint_root(spark)
+    ranked = running_total_by_ranges(df, by, order, F.lit(1), "_running")
+    return ranked.withColumn(out, F.col("_running").cast("int")).drop("_running")
+
+
+def running_total_by_ranges(df: DataFrame, by: list[str], order: list[Column], weight: Column, out: str) -> DataFrame:
+    """Inclusive running total of ``weight`` within ``by`` in ``order``, without
+    putting a group in one task: range-partition on (group, order), total
+    each (group, range partition) piece, and add the totals of the same
+    group's earlier pieces.  Group keys may be NULL.
+    """
+    checkpoint_root(df.sparkSession)
     sort_keys = [F.col(c).asc() for c in by] + list(order)
     ranged = (
-        df.repartitionByRange(*sort_keys)
+        df.withColumn("_w", weight)
+        .repartitionByRange(*sort_keys)
         .withColumn(_PART, F.spark_partition_id())
         .checkpoint(eager=True)
     )
-    # Position inside the (group, range partition) piece; a piece never
+    # Running total inside the (group, range partition) piece; a piece never
     # exceeds one range partition.
-    local_w = Window.partitionBy(*by, _PART).orderBy(*order)
-    local = ranged.withColumn("_local_pos", F.row_number().over(local_w))
-    # Rows of the same group that sit in earlier range partitions.
-    pieces = ranged.groupBy(*by, _PART).agg(F.count(F.lit(1)).alias("_piece_rows"))
+    local_w = Window.partitionBy(*by, _PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("_local", F.sum("_w").over(local_w))
+    # Weight of the same group in earlier range partitions.
+    pieces = ranged.groupBy(*by, _PART).agg(F.sum("_w").alias("_piece"))
     earlier = Window.partitionBy(*by).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = pieces.select(
-        *by, _PART, F.coalesce(F.sum("_piece_rows").over(earlier), F.lit(0)).alias("_offset")
-    )
-    ranked = local.join(offsets, [*by, _PART], "left")
-    return ranked.withColumn(out, (F.col("_local_pos") + F.col("_offset")).cast("int")).drop(
-        "_local_pos", "_offset", _PART
+        *[F.col(c).alias(f"_o_{c}") for c in by],
+        F.col(_PART).alias("_o_part"),
+        F.coalesce(F.sum("_piece").over(earlier), F.lit(0)).alias("_offset"),
     )
+    cond = [local[c].eqNullSafe(offsets[f"_o_{c}"]) for c in by] + [local[_PART] == offsets["_o_part"]]
+    joined = local.join(offsets, cond, "left")
+    total = F.coalesce(F.col("_local"), F.lit(0)) + F.coalesce(F.col("_offset"), F.lit(0))
+    return joined.withColumn(out, total).drop("_local", "_offset", "_w", _PART, "_o_part", *[f"_o_{c}" for c in by])

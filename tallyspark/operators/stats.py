@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions import round2, two_decimals
+from tallyspark.operators.materialize import materialize
+from tallyspark.operators.ranking import MAX_GROUP_ROWS, largest_group, running_total_by_ranges
 
 NO_MODE = "None"
 _CNT = "_cnt"
@@ -38,8 +40,66 @@ def _median_from_cumulative(y: Column, cum: Column, cnt: Column, n_vals: Column)
     return at_lo, at_hi
 
 
-def summarize_histogram(hist: DataFrame, by: list[str], y: str) -> DataFrame:
-    """n_rows, total, mean, median and modes per group from a value histogram."""
+def _finish(agg: DataFrame, by: list[str]) -> DataFrame:
+    modes_text = F.array_join(F.transform(F.col("_modes"), lambda v: two_decimals(v)), ", ")
+    return agg.select(
+        *by,
+        F.col("n_rows").cast("long").alias("n_rows"),
+        round2(F.coalesce(F.col("_sum"), F.lit(0.0))).alias("total"),
+        round2(F.try_divide(F.col("_sum"), F.col("_n_vals").cast("double"))).alias("mean"),
+        round2((F.col("_lo") + F.col("_hi")) / F.lit(2.0)).alias("median"),
+        F.when(F.size("_modes") > 0, modes_text).otherwise(F.lit(NO_MODE)).alias("modes"),
+        F.col("_n_vals").cast("long").alias("n_values"),
+    )
+
+
+def summarize_histogram(hist: DataFrame, by: list[str], y: str, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+    """n_rows, total, mean, median, modes (and n_values) per group from a value histogram.
+
+    When every group has few distinct values, windows over the group do all
+    of it in one exchange.  Otherwise the group totals are aggregated and
+    joined back, and the running counts for the median come from range
+    partitioning, so a group with very many distinct values is spread over
+    many tasks.
+    """
+    hist = materialize(hist)
+    if largest_group(hist, by) <= max_group_rows:
+        return _summarize_in_windows(hist, by, y)
+    return _summarize_by_ranges(hist, by, y)
+
+
+def _summarize_by_ranges(hist: DataFrame, by: list[str], y: str) -> DataFrame:
+    val = F.col(y)
+    cnt = F.col(_CNT)
+    nonnull_cnt = F.when(val.isNotNull(), cnt)
+    groups = hist.groupBy(*by).agg(
+        F.sum(cnt).alias("n_rows"),
+        F.coalesce(F.sum(nonnull_cnt), F.lit(0)).alias("_n_vals"),
+        F.max(nonnull_cnt).alias("_max_cnt"),
+        F.sum(val * cnt).alias("_sum"),
+    )
+    keyed = groups.select(*[F.col(c).alias(f"_k_{c}") for c in by], "n_rows", "_n_vals", "_max_cnt", "_sum")
+    cond = [hist[c].eqNullSafe(keyed[f"_k_{c}"]) for c in by]
+    h = hist.join(keyed, cond, "inner").drop(*[f"_k_{c}" for c in by])
+    h = running_total_by_ranges(h, by, [val.asc_nulls_last()], F.coalesce(nonnull_cnt, F.lit(0)), "_cum")
+    at_lo, at_hi = _median_from_cumulative(val, F.col("_cum"), cnt, F.col("_n_vals"))
+    # With a top count of 2 or more there are fewer modes than rows; with a
+    # top count of 1 every value is a mode, which is an answer only when
+    # there are NULL rows besides.
+    real = (F.col("_max_cnt") >= 2) | (F.col("_n_vals") < F.col("n_rows"))
+    is_mode = val.isNotNull() & (cnt == F.col("_max_cnt")) & real
+    agg = h.groupBy(*by).agg(
+        F.first("n_rows").alias("n_rows"),
+        F.first("_n_vals").alias("_n_vals"),
+        F.first("_sum").alias("_sum"),
+        F.max(at_lo).alias("_lo"),
+        F.max(at_hi).alias("_hi"),
+        F.sort_array(F.collect_list(F.when(is_mode, val))).alias("_modes"),
+    )
+    return _finish(agg, by)
+
+
+def _summarize_in_windows(hist: DataFrame, by: list[str], y: str) -> DataFrame:
     val = F.col(y)
     cnt = F.col(_CNT)
     group = Window.partitionBy(*by)
@@ -67,18 +127,12 @@ def summarize_histogram(hist: DataFrame, by: list[str], y: str) -> DataFrame:
         F.max(at_hi).alias("_hi"),
         F.sort_array(F.collect_list(F.when(real_modes, val))).alias("_modes"),
     )
-    modes_text = F.array_join(F.transform(F.col("_modes"), lambda v: two_decimals(v)), ", ")
-    return agg.select(
-        *by,
-        F.col("n_rows").cast("long").alias("n_rows"),
-        round2(F.coalesce(F.col("_sum"), F.lit(0.0))).alias("total"),
-        round2(F.try_divide(F.col("_sum"), F.col("_n_vals").cast("double"))).alias("mean"),
-        round2((F.col("_lo") + F.col("_hi")) / F.lit(2.0)).alias("median"),
-        F.when(F.size("_modes") > 0, modes_text).otherwise(F.lit(NO_MODE)).alias("modes"),
-    )
+    return _finish(agg, by)
 
 
-def summarize(df: DataFrame, by: list[str], y: str, distinct_on: str | None = None) -> DataFrame:
+def summarize(
+    df: DataFrame, by: list[str], y: str, distinct_on: str | None = None, max_group_rows: int = MAX_GROUP_ROWS
+) -> DataFrame:
     """Total, mean, median and modes of ``y`` per group.
 
     total = sum of non-null y at two decimals (0 when there is none); mean
@@ -87,4 +141,4 @@ def summarize(df: DataFrame, by: list[str], y: str, distinct_on: str | None = No
     text joined by ', ', or 'None' when there is no value or as many modes
     as rows (NULL rows counted).
     """
-    return summarize_histogram(value_histogram(df, by, y, distinct_on), by, y)
+    return summarize_histogram(value_histogram(df, by, y, distinct_on), by, y, max_group_rows)

@@ -59,4 +59,4 @@ def age_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def age_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per age workbook: total, mean, median and modes of the per-age headcounts."""
     ages = age_distribution(spark, data_dir).withColumn("y", F.col("count").cast("double"))
-    return summarize(ages, ["src"], "y")
+    return summarize(ages, ["src"], "y").select("src", "n_rows", "total", "mean", "median", "modes")

@@ -125,7 +125,19 @@ def test_rank_by_ranges_matches_window(spark):
         ([0.125, 0.125, 3.125], "0.12", 0.12, 3.38, 1.12),
     ],
 )
-def test_summary_examples(spark, values, modes, median, total, mean):
+@pytest.mark.parametrize("max_group_rows", [0, 1 << 20])
+def test_summary_examples(spark, values, modes, median, total, mean, max_group_rows):
     df = spark.createDataFrame([("v", float(v) if v is not None else None) for v in values], "g string, y double")
-    r = summarize(df, ["g"], "y").collect()[0]
+    r = summarize(df, ["g"], "y", max_group_rows=max_group_rows).collect()[0]
     assert (r.modes, r.median, r.total, r.mean, r.n_rows) == (modes, median, total, mean, len(values))
+
+
+def test_summary_paths_agree(spark):
+    rnd = random.Random(11)
+    # NULL group keys, a hot group and repeated values.
+    data = [(rnd.choice([None, "hot", "hot", "hot", "a", "b"]), rnd.choice([None, 1.0, 2.0, 2.5, 7.0, float(i)]))
+            for i in range(300)]
+    df = spark.createDataFrame(data, "g string, y double")
+    windows = summarize(df, ["g"], "y").collect()
+    ranges = summarize(df.repartition(5), ["g"], "y", max_group_rows=0).collect()
+    assert sorted(map(tuple, windows), key=str) == sorted(map(tuple, ranges), key=str)
