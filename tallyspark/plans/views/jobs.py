@@ -253,23 +253,26 @@ def answer_requests(requests: DataFrame, rows: DataFrame, catalog: DataFrame) ->
     matched = wanted.join(distinct_rows(rows), VIEW_KEY, "inner").filter(keyword_match(F.col("x"), F.col("_kw")))
     stats = summarize(matched, [*VIEW_KEY, "kind", "_kw"], "y")
     is_bar = F.col("kind") == F.lit(BAR_KIND)
+    # Fresh names for the keys: the summary shares column lineage with the requests.
     stats = stats.select(
-        *VIEW_KEY,
-        F.col("_kw").alias("_skw"),
+        F.col("snapshot_id").alias("_s_snapshot"),
+        F.col("category").alias("_s_category"),
+        F.col("view").alias("_s_view"),
+        F.col("_kw").alias("_s_kw"),
         "n_rows",
         *[F.when(is_bar, F.col(c)).alias(c) for c in ("total", "mean", "median", "modes")],
     )
     cond = [
-        req["snapshot_id"] == stats["snapshot_id"],
-        req["category"] == stats["category"],
-        req["_resolved"] == stats["view"],
-        req["_kw"].eqNullSafe(stats["_skw"]),
+        F.col("snapshot_id") == F.col("_s_snapshot"),
+        F.col("category") == F.col("_s_category"),
+        F.col("_resolved") == F.col("_s_view"),
+        F.col("_kw").eqNullSafe(F.col("_s_kw")),
     ]
     answered = req.join(stats, cond, "left")
     return answered.select(
         "request_id",
         F.col("_resolved").alias("view"),
-        req["kind"],
+        "kind",
         F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows"),
         "total",
         "mean",
