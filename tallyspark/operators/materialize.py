@@ -12,10 +12,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallyspark.session import checkpoint_root
+from tallyspark.session import checkpoint_root, has_checkpoint_dir
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """``df`` written to the checkpoint folder and read back from there."""
+    """``df`` written to the checkpoint folder and read back from there.
+
+    Without a configured shared folder ``df`` is returned as it is: every
+    branch then recomputes it, which is slower but gives the same result.
+    """
+    if not has_checkpoint_dir(df.sparkSession):
+        return df
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)

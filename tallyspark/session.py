@@ -16,6 +16,12 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 WORK_CONF = "tallyspark.work.dir"
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    """Whether a shared checkpoint folder is configured for this session."""
+    sc = spark.sparkContext
+    return bool(sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder, registered with the SparkContext."""
     sc = spark.sparkContext
