@@ -136,7 +136,14 @@ def intake_distribution_rows(
     cells: DataFrame, period: str = INTAKE_PERIOD, n_blocks: int = INTAKE_BLOCKS, max_group_rows: int = MAX_GROUP_ROWS
 ) -> DataFrame:
     """New undergraduates by faculty for one fiscal year, ranked by count within each workbook."""
-    rows = first_block_rows(intake_blocks(cells), n_blocks).filter(F.col("block_year").contains(period))
+    return distribution_from_blocks(intake_blocks(cells), period, n_blocks, max_group_rows)
+
+
+def distribution_from_blocks(
+    blocks: DataFrame, period: str = INTAKE_PERIOD, n_blocks: int = INTAKE_BLOCKS, max_group_rows: int = MAX_GROUP_ROWS
+) -> DataFrame:
+    """``intake_distribution_rows`` from already computed ``intake_blocks``."""
+    rows = first_block_rows(blocks, n_blocks).filter(F.col("block_year").contains(period))
     order = [F.col("count").asc_nulls_last(), F.col("faculty").asc_nulls_last(), F.col("row_idx").asc()]
     ranked = rank_within(rows, ["src"], {"pos": order}, max_group_rows)
     return ranked.select("src", "row_idx", "faculty", "count", "pos")
@@ -149,7 +156,12 @@ def intake_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def intake_growth_rows(cells: DataFrame, n_blocks: int = INTAKE_BLOCKS) -> DataFrame:
     """Rows of the first blocks with each faculty's percent of its year's total."""
-    rows = first_block_rows(intake_blocks(cells), n_blocks)
+    return growth_from_blocks(intake_blocks(cells), n_blocks)
+
+
+def growth_from_blocks(blocks: DataFrame, n_blocks: int = INTAKE_BLOCKS) -> DataFrame:
+    """``intake_growth_rows`` from already computed ``intake_blocks``."""
+    rows = first_block_rows(blocks, n_blocks)
     rows = materialize(rows.drop("fiscal_year").withColumnRenamed("block_year", "fiscal_year"))
     rows = group_totals(rows, ["src", "fiscal_year"], "count", "_year_total")
     return rows.select(

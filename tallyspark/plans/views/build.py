@@ -18,7 +18,12 @@ from tallyspark.functions import slug_label
 from tallyspark.operators.materialize import materialize
 from tallyspark.operators.tidy import union_by_name
 from tallyspark.plans.ages.jobs import age_distribution_rows
-from tallyspark.plans.intake.jobs import intake_distribution_rows, intake_growth_rows
+from tallyspark.plans.intake.jobs import (
+    distribution_from_blocks,
+    growth_from_blocks,
+    intake_blocks,
+    intake_distribution_rows,
+)
 from tallyspark.plans.outcomes.jobs import outcome_metric_rows
 from tallyspark.plans.programs.jobs import clean_program_rows, faculty_headcount_rows, program_headcount_rows
 from tallyspark.plans.units.jobs import units_distribution_rows
@@ -90,9 +95,11 @@ def built_view_rows(cells: DataFrame, pages: DataFrame, specs: DataFrame) -> Dat
     ]
     ages = age_distribution_rows(cells)
     parts.append(_layout(ages, "age", "age-count", F.col("age"), F.col("count"), F.col("row_idx")))
-    new = intake_distribution_rows(cells)
+    # Both intake views come from one block scan.
+    blocks = materialize(intake_blocks(cells))
+    new = distribution_from_blocks(blocks)
     parts.append(_layout(new, "new", "new-count", F.col("faculty"), F.col("count"), F.col("pos") - 1))
-    growth = intake_growth_rows(cells)
+    growth = growth_from_blocks(blocks)
     parts.append(
         _layout(growth, "new", "new-growth", F.col("fiscal_year"), F.col("count"), F.col("row_idx"),
                 series=F.col("faculty"), details=F.create_map(F.lit("percent"), F.col("percent")))
@@ -167,7 +174,9 @@ def union_views(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("age").alias("category"), "src", "row_idx", F.col("age").cast("string").alias("x"),
         F.col("count").cast("double").alias("y"),
     )
-    new = intake_distribution_rows(cells).select(
+    # Both intake views come from one block scan.
+    blocks = materialize(intake_blocks(cells))
+    new = distribution_from_blocks(blocks).select(
         F.lit("new").alias("category"), "src", "row_idx", F.col("faculty").alias("x"),
         F.col("count").cast("double").alias("y"),
     )
