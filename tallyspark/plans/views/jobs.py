@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions import keyword_match, round2
+from tallyspark.operators.materialize import materialize
 from tallyspark.operators.ranking import MAX_GROUP_ROWS, rank_within
 from tallyspark.operators.stats import summarize
 from tallyspark.operators.tidy import group_totals, percent_of
@@ -247,6 +248,8 @@ def answer_requests(requests: DataFrame, rows: DataFrame, catalog: DataFrame) ->
         ["snapshot_id", "category", "_name"],
         "left",
     )
+    # Read twice below (distinct view/keyword pairs, and the answers): once from disk.
+    req = materialize(req)
     wanted = req.filter(F.col("_resolved").isNotNull()).select(
         "snapshot_id", "category", F.col("_resolved").alias("view"), "kind", "_kw"
     ).distinct()
