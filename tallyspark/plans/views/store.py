@@ -8,6 +8,7 @@ Parquet keeps NULLs, NaN values inside detail maps and text byte for byte.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +71,8 @@ def materialize_views(spark: SparkSession, data_dir: str, refresh: bool = False)
     from tallyspark.plans.views.build import BUILT_COLUMNS, build_all
     from tallyspark.session import work_root
 
-    path = f"{work_root(spark)}/views-snapshot"
+    # One stored snapshot per input folder.
+    key = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    path = f"{work_root(spark)}/views-snapshot-{key}"
     rows, _ = materialize(spark, path, lambda: build_all(spark, data_dir), refresh, BUILT_COLUMNS)
     return rows

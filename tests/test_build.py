@@ -27,3 +27,12 @@ def test_build_has_all_views_in_catalog_order(spark, medium_dir):
     # Row positions are unique within each view of each file.
     dup = rows.groupBy("category", "view", "src", "row_idx").count().filter(F.col("count") > 1)
     assert dup.count() == 0
+
+
+def test_materialize_builds_once_per_folder(spark, small_dir, data_root):
+    from tallyspark.plans.views.store import materialize_views
+
+    first = materialize_views(spark, small_dir).count()
+    again = materialize_views(spark, small_dir).count()
+    other = materialize_views(spark, f"{data_root}/odd").count()
+    assert first == again and first > 0 and other != first
