@@ -36,6 +36,7 @@ def rank_within(
     by: list[str],
     orders: dict[str, list[Column]],
     max_group_rows: int = MAX_GROUP_ROWS,
+    group_bound: int | None = None,
 ) -> DataFrame:
     """Add one column per ``orders`` entry: the 1-based position of each row
     within ``by`` sorted by that order.
@@ -44,18 +45,28 @@ def rank_within(
     unique column) so that positions are deterministic.  Group keys must not
     be NULL.  One size check serves all orders; the input is materialised
     first, so the check and the ranking read it without recomputing it.
+
+    ``group_bound`` is an upper bound on group sizes known from the source
+    (for example the body rows of the largest sheet); when it is within
+    ``max_group_rows`` no check is run at all.
     """
+    if group_bound is not None and group_bound <= max_group_rows:
+        return _rank_in_windows(df, by, orders)
     df = materialize(df)
     if largest_group(df, by) <= max_group_rows:
-        # One exchange on the group key, one sort per order.
-        return df.withColumns(
-            {out: F.row_number().over(Window.partitionBy(*by).orderBy(*order)) for out, order in orders.items()}
-        )
+        return _rank_in_windows(df, by, orders)
     for out, order in orders.items():
         df = _rank_by_ranges(df, by, order, out)
     return df
 
 
+def _rank_in_windows(df: DataFrame, by: list[str], orders: dict[str, list[Column]]) -> DataFrame:
+    # One exchange on the group key, one sort per order.
+    return df.withColumns(
+        {out: F.row_number().over(Window.partitionBy(*by).orderBy(*order)) for out, order in orders.items()}
+    )
+
+
 def _rank_by_ranges(df: DataFrame, by: list[str], order: list[Column], out: str) -> DataFrame:
     ranked = running_total_by_ranges(df, by, order, F.lit(1), "_running")
     return ranked.withColumn(out, F.col("_running").cast("int")).drop("_running")

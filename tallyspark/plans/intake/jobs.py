@@ -132,20 +132,29 @@ def first_blocks(spark: SparkSession, data_dir: str, n: int = INTAKE_BLOCKS) ->
     )
 
 
+def intake_row_bound(cells: DataFrame) -> int:
+    """Upper bound on the body rows of one intake sheet, from the cell positions."""
+    return intake_reader(cells).max_body_rows()
+
+
 def intake_distribution_rows(
     cells: DataFrame, period: str = INTAKE_PERIOD, n_blocks: int = INTAKE_BLOCKS, max_group_rows: int = MAX_GROUP_ROWS
 ) -> DataFrame:
     """New undergraduates by faculty for one fiscal year, ranked by count within each workbook."""
-    return distribution_from_blocks(intake_blocks(cells), period, n_blocks, max_group_rows)
+    return distribution_from_blocks(intake_blocks(cells), period, n_blocks, max_group_rows, intake_row_bound(cells))
 
 
 def distribution_from_blocks(
-    blocks: DataFrame, period: str = INTAKE_PERIOD, n_blocks: int = INTAKE_BLOCKS, max_group_rows: int = MAX_GROUP_ROWS
+    blocks: DataFrame,
+    period: str = INTAKE_PERIOD,
+    n_blocks: int = INTAKE_BLOCKS,
+    max_group_rows: int = MAX_GROUP_ROWS,
+    group_bound: int | None = None,
 ) -> DataFrame:
     """``intake_distribution_rows`` from already computed ``intake_blocks``."""
     rows = first_block_rows(blocks, n_blocks).filter(F.col("block_year").contains(period))
     order = [F.col("count").asc_nulls_last(), F.col("faculty").asc_nulls_last(), F.col("row_idx").asc()]
-    ranked = rank_within(rows, ["src"], {"pos": order}, max_group_rows)
+    ranked = rank_within(rows, ["src"], {"pos": order}, max_group_rows, group_bound)
     return ranked.select("src", "row_idx", "faculty", "count", "pos")
 
 

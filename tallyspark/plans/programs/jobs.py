@@ -119,7 +119,7 @@ def program_component_percents(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("src", "row_idx", "total", *PCT_COLUMNS)
 
 
-def _ranked(df: DataFrame, label: str, max_group_rows: int) -> DataFrame:
+def _ranked(df: DataFrame, label: str, max_group_rows: int, group_bound: int | None = None) -> DataFrame:
     """Ascending ranks of total, men and women within each workbook."""
     ties = [F.col(label).asc_nulls_last()]
     if "row_idx" in df.columns:
@@ -127,30 +127,43 @@ def _ranked(df: DataFrame, label: str, max_group_rows: int) -> DataFrame:
     orders = {
         f"{m}_pos": [F.col(m).asc_nulls_last(), *ties] for m in ("total", "men", "women")
     }
-    return rank_within(df, ["src"], orders, max_group_rows)
+    return rank_within(df, ["src"], orders, max_group_rows, group_bound)
 
 
-def faculty_headcount_rows(programs: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
-    """Per workbook and faculty: summed counts, gender percentages and ranks."""
+def faculty_headcount_rows(
+    programs: DataFrame, max_group_rows: int = MAX_GROUP_ROWS, group_bound: int | None = None
+) -> DataFrame:
+    """Per workbook and faculty: summed counts, gender percentages and ranks.
+
+    ``group_bound`` bounds the rows of one workbook (see ``program_row_bound``).
+    """
     sums = programs.groupBy("src", "faculty").agg(
         *[F.sum(c).alias(c) for c in ("total", *GENDER_MEASURES)]
     )
     sums = component_percents(sums, GENDER_MEASURES)
-    ranked = _ranked(sums, "faculty", max_group_rows)
+    ranked = _ranked(sums, "faculty", max_group_rows, group_bound)
     return ranked.select(
         "src", "faculty", "total", *GENDER_MEASURES, *PCT_COLUMNS, "total_pos", "men_pos", "women_pos"
     )
 
 
+def program_row_bound(cells: DataFrame) -> int:
+    """Upper bound on the program rows of one workbook, from the cell positions."""
+    return program_reader(cells).max_body_rows()
+
+
 def faculty_headcounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Faculty headcounts of every workbook with percentages and ranks."""
-    return faculty_headcount_rows(clean_programs(spark, data_dir))
+    cells = sheet_cells(spark, data_dir)
+    return faculty_headcount_rows(clean_program_rows(cells), group_bound=program_row_bound(cells))
 
 
-def program_headcount_rows(programs: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+def program_headcount_rows(
+    programs: DataFrame, max_group_rows: int = MAX_GROUP_ROWS, group_bound: int | None = None
+) -> DataFrame:
     """Per program row: counts, gender percentages and ranks; names are not merged."""
     rows = component_percents(programs, GENDER_MEASURES)
-    ranked = _ranked(rows, "program", max_group_rows)
+    ranked = _ranked(rows, "program", max_group_rows, group_bound)
     return ranked.select(
         "src", "row_idx", "program", "total", *GENDER_MEASURES, *PCT_COLUMNS, "total_pos", "men_pos", "women_pos"
     )
@@ -158,7 +171,8 @@ def program_headcount_rows(programs: DataFrame, max_group_rows: int = MAX_GROUP_
 
 def program_headcounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Program headcounts of every workbook with percentages and ranks."""
-    return program_headcount_rows(clean_programs(spark, data_dir))
+    cells = sheet_cells(spark, data_dir)
+    return program_headcount_rows(clean_program_rows(cells), group_bound=program_row_bound(cells))
 
 
 def group_sum(spark: SparkSession, data_dir: str) -> DataFrame:

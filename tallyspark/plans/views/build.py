@@ -23,9 +23,15 @@ from tallyspark.plans.intake.jobs import (
     growth_from_blocks,
     intake_blocks,
     intake_distribution_rows,
+    intake_row_bound,
 )
 from tallyspark.plans.outcomes.jobs import outcome_metric_rows
-from tallyspark.plans.programs.jobs import clean_program_rows, faculty_headcount_rows, program_headcount_rows
+from tallyspark.plans.programs.jobs import (
+    clean_program_rows,
+    faculty_headcount_rows,
+    program_headcount_rows,
+    program_row_bound,
+)
 from tallyspark.plans.units.jobs import units_distribution_rows
 from tallyspark.plans.views.catalog import (
     CATEGORIES,
@@ -89,15 +95,16 @@ def built_view_rows(cells: DataFrame, pages: DataFrame, specs: DataFrame) -> Dat
     """Rows of every view built from workbook cells and report pages."""
     # Shared by the faculty and program views: computed once.
     programs = materialize(clean_program_rows(cells))
+    bound = program_row_bound(cells)
     parts = [
-        headcount_views(faculty_headcount_rows(programs), "faculty", "faculty"),
-        headcount_views(program_headcount_rows(programs), "programs", "program"),
+        headcount_views(faculty_headcount_rows(programs, group_bound=bound), "faculty", "faculty"),
+        headcount_views(program_headcount_rows(programs, group_bound=bound), "programs", "program"),
     ]
     ages = age_distribution_rows(cells)
     parts.append(_layout(ages, "age", "age-count", F.col("age"), F.col("count"), F.col("row_idx")))
     # Both intake views come from one block scan.
     blocks = materialize(intake_blocks(cells))
-    new = distribution_from_blocks(blocks)
+    new = distribution_from_blocks(blocks, group_bound=intake_row_bound(cells))
     parts.append(_layout(new, "new", "new-count", F.col("faculty"), F.col("count"), F.col("pos") - 1))
     growth = growth_from_blocks(blocks)
     parts.append(

@@ -141,3 +141,13 @@ def test_summary_paths_agree(spark):
     windows = summarize(df, ["g"], "y").collect()
     ranges = summarize(df.repartition(5), ["g"], "y", max_group_rows=0).collect()
     assert sorted(map(tuple, windows), key=str) == sorted(map(tuple, ranges), key=str)
+
+
+def test_rank_with_known_bound_skips_check(spark):
+    df = spark.createDataFrame([("a", 1, 2.0), ("a", 2, 1.0), ("b", 3, 5.0)], "g string, row_idx long, y double")
+    order = [F.col("y").asc(), F.col("row_idx").asc()]
+    got = rank_within(df, ["g"], {"pos": order}, max_group_rows=10, group_bound=2).collect()
+    assert sorted((r.g, r.row_idx, r.pos) for r in got) == [("a", 1, 2), ("a", 2, 1), ("b", 3, 1)]
+    # A bound above the limit falls back to measuring; the answer does not change.
+    again = rank_within(df, ["g"], {"pos": order}, max_group_rows=1, group_bound=2).collect()
+    assert sorted((r.g, r.row_idx, r.pos) for r in again) == [("a", 1, 2), ("a", 2, 1), ("b", 3, 1)]
