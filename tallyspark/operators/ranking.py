@@ -42,9 +42,10 @@ def rank_within(
     within ``by`` sorted by that order.
 
     Every order must be a total order inside each group (end it with a
-    unique column) so that positions are deterministic.  Group keys must not
-    be NULL.  One size check serves all orders; the input is materialised
-    first, so the check and the ranking read it without recomputing it.
+    unique column) so that positions are deterministic.  A NULL group key is
+    a group of its own.  One size check serves all orders; the input is
+    materialised first, so the check and the ranking read it without
+    recomputing it.
 
     ``group_bound`` is an upper bound on group sizes known from the source
     (for example the body rows of the largest sheet); when it is within
