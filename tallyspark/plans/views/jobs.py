@@ -237,9 +237,10 @@ def answer_requests(requests: DataFrame, rows: DataFrame, catalog: DataFrame) ->
     req = req.withColumns(
         {
             "_name": F.coalesce(F.col("_asked"), F.col("_first")),
-            # A NULL and an empty keyword both match every row.
+            # A NULL and an empty keyword both match every row, and matching
+            # ignores case: one normal form per keyword means fewer pairs to summarise.
             "_kw": F.when(F.col("_asked").isNull() | (F.col("keyword") == F.lit("")), F.lit(None)).otherwise(
-                F.col("keyword")
+                F.lower(F.col("keyword"))
             ),
         }
     )
