@@ -1,17 +1,17 @@
 """Keep a cleaned-programs table current, one workbook at a time.
 
-The target table is Parquet partitioned by ``src``.  A run compares each
-program workbook's modification time with the one stored in the target and
-rewrites only the partitions of workbooks that are new or newer, using
-dynamic partition overwrite; other workbooks' files are not touched.
+A run compares each program workbook's modification time with the one
+stored in the target and replaces the rows of workbooks that are new or
+newer (``operators.upsert``: only the hash buckets holding them are
+rewritten); the rows of other workbooks stay as they are.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
+from tallyspark.operators.upsert import read_table, replace_keys
 from tallyspark.plans.layouts import PROGRAM_SHEET
 from tallyspark.plans.programs.jobs import clean_program_rows
 from tallyspark.session import checkpoint_root, new_work_dir
@@ -21,9 +21,8 @@ TARGET_COLUMNS = ["src", "row_idx", "faculty", "program", "men", "women", "not_r
 
 
 def _stored_versions(spark: SparkSession, target: str) -> DataFrame | None:
-    try:
-        stored = spark.read.parquet(target)
-    except AnalysisException:
+    stored = read_table(spark, target)
+    if stored is None:
         return None
     return stored.groupBy("src").agg(F.max("modified_at").alias("_stored_at"))
 
@@ -41,19 +40,12 @@ def refresh_programs(spark: SparkSession, cells: DataFrame, target: str) -> int:
         versions = versions.join(stored, "src", "left").filter(
             F.col("_stored_at").isNull() | (F.col("modified_at") > F.col("_stored_at"))
         ).drop("_stored_at")
-    # Cut lineage so the write below never reads the partitions it replaces.
     changed = versions.checkpoint(eager=True)
     n_changed = changed.count()
     if n_changed == 0:
         return 0
     rows = clean_program_rows(cells.join(changed.select("src"), "src", "left_semi")).join(changed, "src")
-    (
-        rows.select(*TARGET_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("src")
-        .parquet(target)
-    )
+    replace_keys(spark, target, "src", changed, rows.select(*TARGET_COLUMNS))
     return n_changed
 
 

@@ -1,20 +1,20 @@
 """Rebuild and upsert only the views of source files that changed.
 
 Every built view row comes from exactly one workbook or report (its
-``src``), so views can be refreshed file by file.  The stored table is
-Parquet partitioned by ``src`` and keeps each file's version (workbook
-modification time or latest page arrival).  A run rebuilds the views of new
-or newer files only and replaces their partitions with dynamic partition
-overwrite; the views of other files are not touched.
+``src``), so views can be refreshed file by file.  The stored table keeps
+each file's version (workbook modification time or latest page arrival).  A
+run rebuilds the views of new or newer files only and replaces their rows,
+rewriting only the hash buckets of ``src`` that hold them
+(``operators.upsert``); the views of other files keep their rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tallyspark.operators.materialize import materialize
+from tallyspark.operators.upsert import read_table, replace_keys
 from tallyspark.plans.views.build import BUILT_COLUMNS, built_view_rows
 from tallyspark.session import new_work_dir
 from tallyspark.sources.tables import extract_specs, report_pages, sheet_cells
@@ -32,28 +32,19 @@ def source_versions(cells: DataFrame, pages: DataFrame) -> DataFrame:
 def refresh_views(spark: SparkSession, cells: DataFrame, pages: DataFrame, specs: DataFrame, target: str) -> int:
     """Bring the stored views at ``target`` up to date; returns the number of files rebuilt."""
     versions = source_versions(cells, pages)
-    try:
-        stored = spark.read.parquet(target).groupBy("src").agg(F.max("source_version").alias("_stored"))
+    stored = read_table(spark, target)
+    if stored is not None:
+        stored = stored.groupBy("src").agg(F.max("source_version").alias("_stored"))
         versions = versions.join(stored, "src", "left").filter(
             F.col("_stored").isNull() | (F.col("source_version") > F.col("_stored"))
         ).drop("_stored")
-    except AnalysisException:
-        pass
-    # Cut lineage so the write never reads the partitions it replaces.
     changed = materialize(versions)
     n_changed = changed.count()
     if n_changed == 0:
         return 0
     keys = changed.select("src")
     rows = built_view_rows(cells.join(keys, "src", "left_semi"), pages.join(keys, "src", "left_semi"), specs)
-    (
-        rows.join(changed, "src")
-        .select(*STORED_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("src")
-        .parquet(target)
-    )
+    replace_keys(spark, target, "src", changed, rows.join(changed, "src").select(*STORED_COLUMNS))
     return n_changed
 
 

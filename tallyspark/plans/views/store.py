@@ -20,7 +20,10 @@ PARTITION_COLUMNS = ["category", "view"]
 
 def write_snapshot(rows: DataFrame, catalog: DataFrame, path: str) -> None:
     """Write rows and catalog as the snapshot at ``path``, replacing any earlier one."""
-    rows.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(f"{path}/{ROWS}")
+    # Group rows by view so each view folder gets few files; skewed views are split.
+    rows.hint("rebalance", *PARTITION_COLUMNS).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(
+        f"{path}/{ROWS}"
+    )
     catalog.write.mode("overwrite").parquet(f"{path}/{CATALOG}")
 
 

@@ -35,7 +35,7 @@ def _read_buckets(spark: SparkSession, path: str, buckets: list[int]) -> DataFra
 
 
 def _overwrite_buckets(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+    df.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
 
 
 def process_pages(batch: DataFrame, specs: DataFrame, pages_path: str, results_path: str, buckets: int = BUCKETS) -> None:

@@ -34,3 +34,23 @@ def test_refresh_by_workbook(spark):
     )
     got = read_programs(spark, target)
     assert _rows(got) == _rows(want.select(*got.columns))
+
+
+def test_replace_keys_removes_and_keeps(spark):
+    from tallyspark.operators.upsert import replace_keys
+
+    path = tempfile.mkdtemp(prefix="run-upsert-") + "/table"
+    schema = "src string, v long"
+
+    def keys(*names):
+        return spark.createDataFrame([(n,) for n in names], "src string")
+
+    replace_keys(spark, path, "src", keys("a", "b", "c"),
+                 spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), ("c", 4)], schema), buckets=2)
+    # b is replaced, c loses all its rows, a is not mentioned and stays.
+    replace_keys(spark, path, "src", keys("b", "c"), spark.createDataFrame([("b", 30)], schema), buckets=2)
+    got = sorted((r.src, r.v) for r in spark.read.parquet(path).collect())
+    assert got == [("a", 1), ("a", 2), ("b", 30)]
+    # Removing the last key of a bucket empties that bucket.
+    replace_keys(spark, path, "src", keys("a", "b"), spark.createDataFrame([], schema), buckets=2)
+    assert spark.read.parquet(path).count() == 0
