@@ -1,64 +1,45 @@
 """Extract outcome metrics continuously as report pages arrive.
 
 Every micro-batch merges its pages into a pages table and re-extracts the
-metrics of the affected reports, replacing their earlier rows, so a page
+metrics of the reports it touches, replacing their earlier rows, so a page
 that lands late (and may change which page fires a trigger, or the
-subject) revises its report.  Both tables are partitioned by a hash bucket
-of ``src``: a batch rewrites only the buckets it touches, with dynamic
-partition overwrite, which also makes a retried batch idempotent.
+subject) revises its report.  Both tables are stored in hash buckets of
+``src`` and updated with ``operators.upsert``: a batch rewrites only the
+buckets it touches, which also makes a retried batch idempotent.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
+from tallyspark.operators.upsert import BUCKET, BUCKETS, bucket_of, read_table, replace_keys
 from tallyspark.plans.outcomes.jobs import outcome_metric_rows
 from tallyspark.session import checkpoint_root
 
-BUCKETS = 64
 PAGE_KEY = ["src", "page_idx"]
+PAGE_COLUMNS = ["src", "page_idx", "text", "tables", "ingested_at"]
 METRIC_COLUMNS = ["src", "view", "pos", "subject", "label", "value", "unit"]
 
 
-def bucket_of(src: Column, buckets: int = BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(src), F.lit(buckets)).cast("int")
-
-
-def _read_buckets(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).filter(F.col("bucket").isin(buckets))
-    except AnalysisException:
-        return None
-
-
-def _overwrite_buckets(df: DataFrame, path: str) -> None:
-    df.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
-
-
 def process_pages(batch: DataFrame, specs: DataFrame, pages_path: str, results_path: str, buckets: int = BUCKETS) -> None:
-    """Merge one batch of pages and re-extract the metrics of the touched buckets."""
+    """Merge one batch of pages and re-extract the metrics of the reports it touches."""
     spark = batch.sparkSession
     checkpoint_root(spark)
-    new = batch.select("src", "page_idx", "text", "tables", "ingested_at").withColumn("bucket", bucket_of(F.col("src"), buckets))
-    # At most ``buckets`` values come back to the driver.
-    touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    old = _read_buckets(spark, pages_path, touched)
-    merged = new if old is None else old.unionByName(new)
-    # Cut lineage: the merged pages replace the partitions they were read from.
-    merged = merged.dropDuplicates(PAGE_KEY).checkpoint(eager=True)
-    _overwrite_buckets(merged, pages_path)
-    metrics = outcome_metric_rows(merged, specs).withColumn("bucket", bucket_of(F.col("src"), buckets))
-    metrics = metrics.select(*METRIC_COLUMNS, "bucket").checkpoint(eager=True)
-    _overwrite_buckets(metrics, results_path)
-    # A touched bucket left without any metric rows must not keep stale ones.
-    present = {r["bucket"] for r in metrics.select("bucket").distinct().collect()}
-    for b in sorted(set(touched) - present):
-        metrics.limit(0).drop("bucket").write.mode("overwrite").parquet(f"{results_path}/bucket={b}")
+    new = batch.select(*PAGE_COLUMNS)
+    reports = new.select("src").distinct()
+    old = read_table(spark, pages_path)
+    if old is not None:
+        # At most ``buckets`` values come back to the driver; they prune the read.
+        touched = [r[BUCKET] for r in reports.select(bucket_of(F.col("src"), buckets).alias(BUCKET)).distinct().collect()]
+        earlier = old.filter(F.col(BUCKET).isin(touched)).join(reports, "src", "left_semi").select(*PAGE_COLUMNS)
+        new = earlier.unionByName(new)
+    # Cut lineage: these pages replace the ones they were read from.
+    pages = new.dropDuplicates(PAGE_KEY).checkpoint(eager=True)
+    replace_keys(spark, pages_path, "src", reports, pages, buckets)
+    metrics = outcome_metric_rows(pages, specs).select(*METRIC_COLUMNS)
+    replace_keys(spark, results_path, "src", reports, metrics, buckets)
 
 
 def stream_outcome_metrics(
