@@ -53,15 +53,20 @@ def _finish(agg: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
-def summarize_histogram(hist: DataFrame, by: list[str], y: str, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+def summarize_histogram(
+    hist: DataFrame, by: list[str], y: str, max_group_rows: int = MAX_GROUP_ROWS, group_bound: int | None = None
+) -> DataFrame:
     """n_rows, total, mean, median, modes (and n_values) per group from a value histogram.
 
     When every group has few distinct values, windows over the group do all
     of it in one exchange.  Otherwise the group totals are aggregated and
     joined back, and the running counts for the median come from range
     partitioning, so a group with very many distinct values is spread over
-    many tasks.
+    many tasks.  ``group_bound``, an upper bound on the rows of a group known
+    from the source, skips the measurement when it is within the limit.
     """
+    if group_bound is not None and group_bound <= max_group_rows:
+        return _summarize_in_windows(hist, by, y)
     hist = materialize(hist)
     if largest_group(hist, by) <= max_group_rows:
         return _summarize_in_windows(hist, by, y)
@@ -131,7 +136,12 @@ def _summarize_in_windows(hist: DataFrame, by: list[str], y: str) -> DataFrame:
 
 
 def summarize(
-    df: DataFrame, by: list[str], y: str, distinct_on: str | None = None, max_group_rows: int = MAX_GROUP_ROWS
+    df: DataFrame,
+    by: list[str],
+    y: str,
+    distinct_on: str | None = None,
+    max_group_rows: int = MAX_GROUP_ROWS,
+    group_bound: int | None = None,
 ) -> DataFrame:
     """Total, mean, median and modes of ``y`` per group.
 
@@ -141,4 +151,4 @@ def summarize(
     text joined by ', ', or 'None' when there is no value or as many modes
     as rows (NULL rows counted).
     """
-    return summarize_histogram(value_histogram(df, by, y, distinct_on), by, y, max_group_rows)
+    return summarize_histogram(value_histogram(df, by, y, distinct_on), by, y, max_group_rows, group_bound)

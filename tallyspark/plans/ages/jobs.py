@@ -13,10 +13,9 @@ from tallyspark.plans.layouts import AGE_HEADER_ROW, AGE_LABEL, AGE_SHEET, CENSU
 from tallyspark.sources.tables import sheet_cells
 
 
-def age_sheet_rows(cells: DataFrame, year: str = CENSUS_YEAR, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Body rows of every age sheet (``Age`` in column 0 of the header row):
-    the age cell's text and kind and the count cell under ``year``."""
-    reader = SheetReader(
+def age_reader(cells: DataFrame, year: str = CENSUS_YEAR, chunk_rows: int = CHUNK_ROWS) -> SheetReader:
+    """Reader of every age sheet (``Age`` in column 0 of the header row)."""
+    return SheetReader(
         cells,
         AGE_SHEET,
         AGE_HEADER_ROW,
@@ -25,7 +24,11 @@ def age_sheet_rows(cells: DataFrame, year: str = CENSUS_YEAR, chunk_rows: int =
         at_first_col="age",
         chunk_rows=chunk_rows,
     )
-    return reader.rows(kinds=("age",))
+
+
+def age_sheet_rows(cells: DataFrame, year: str = CENSUS_YEAR, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Body rows of every age sheet: the age cell's text and kind and the count cell under ``year``."""
+    return age_reader(cells, year, chunk_rows).rows(kinds=("age",))
 
 
 def keep_integer_ages(rows: DataFrame, max_value: int = MAX_AGE) -> DataFrame:
@@ -58,5 +61,7 @@ def age_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def age_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per age workbook: total, mean, median and modes of the per-age headcounts."""
-    ages = age_distribution(spark, data_dir).withColumn("y", F.col("count").cast("double"))
-    return summarize(ages, ["src"], "y").select("src", "n_rows", "total", "mean", "median", "modes")
+    cells = sheet_cells(spark, data_dir)
+    ages = age_distribution_rows(cells).withColumn("y", F.col("count").cast("double"))
+    bound = age_reader(cells).max_body_rows()
+    return summarize(ages, ["src"], "y", group_bound=bound).select("src", "n_rows", "total", "mean", "median", "modes")

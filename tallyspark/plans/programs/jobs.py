@@ -207,7 +207,8 @@ def title_case_programs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def program_summary_by_faculty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, mean, median and modes of program totals per workbook and faculty."""
-    programs = clean_programs(spark, data_dir).withColumn("y", F.col("total").cast("double"))
-    return summarize(programs, ["src", "faculty"], "y").select(
+    cells = sheet_cells(spark, data_dir)
+    programs = clean_program_rows(cells).withColumn("y", F.col("total").cast("double"))
+    return summarize(programs, ["src", "faculty"], "y", group_bound=program_row_bound(cells)).select(
         "src", "faculty", "n_rows", "total", "mean", "median", "modes"
     )
