@@ -58,3 +58,28 @@ def test_large_sheet_matches_single_window(spark):
         clean_program_rows(cells), reference_sql("tallyspark.plans.programs", "clean_programs"), folder
     )
     assert n > 200_000
+
+
+def test_view_with_millions_of_values_uses_range_path(spark):
+    from compare import duckdb_rows
+
+    from tallyspark.operators.ranking import MAX_GROUP_ROWS
+    from tallyspark.operators.stats import summarize
+
+    n = MAX_GROUP_ROWS + 100_000
+    # Made-up values: one hot view with n distinct values plus a few repeats, and a small view.
+    hot = spark.range(n).select(F.lit("hot").alias("view"), (F.col("id") * 0.5).alias("y"))
+    extra = spark.createDataFrame([("hot", 7.0), ("hot", 7.0), ("hot", None), ("small", 1.0), ("small", 1.0)], "view string, y double")
+    folder = tempfile.mkdtemp(prefix="run-bigview-")
+    hot.unionByName(extra).repartition(8).write.parquet(f"{folder}/view_rows.parquet")
+    rows = spark.read.parquet(f"{folder}/view_rows.parquet")
+    got = {r.view: (r.n_rows, r.total, r.mean, r.median, r.modes) for r in summarize(rows, ["view"], "y").collect()}
+    _, want = duckdb_rows(
+        "SELECT view, count(*), round_even(sum(y) * 100, 0) / 100, round_even(avg(y) * 100, 0) / 100, "
+        "round_even(median(y) * 100, 0) / 100 FROM view_rows GROUP BY view",
+        folder,
+    )
+    for view, count, total, mean, median in want:
+        assert got[view][:4] == (count, total, mean, median)
+    assert got["hot"][4] == "7.00"
+    assert got["small"][4] == "1.00"
