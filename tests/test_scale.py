@@ -83,3 +83,33 @@ def test_view_with_millions_of_values_uses_range_path(spark):
         assert got[view][:4] == (count, total, mean, median)
     assert got["hot"][4] == "7.00"
     assert got["small"][4] == "1.00"
+
+
+def test_rank_of_a_hot_group_uses_range_path(spark):
+    from compare import duckdb_rows
+
+    from tallyspark.operators.ranking import MAX_GROUP_ROWS, rank_within
+
+    n = MAX_GROUP_ROWS + 100_000
+    # Made-up rows: one hot group with many ties on y, and a small group.
+    hot = spark.range(n).select(F.lit("hot").alias("g"), F.col("id").alias("row_idx"), (F.col("id") % 1000).cast("double").alias("y"))
+    small = spark.createDataFrame([("small", 1, 2.0), ("small", 2, None)], "g string, row_idx long, y double")
+    folder = tempfile.mkdtemp(prefix="run-bigrank-")
+    hot.unionByName(small).repartition(8).write.parquet(f"{folder}/view_rows.parquet")
+    rows = spark.read.parquet(f"{folder}/view_rows.parquet")
+    order = [F.col("y").asc_nulls_last(), F.col("row_idx").asc()]
+    ranked = rank_within(rows, ["g"], {"pos": order})
+    got = {
+        r.g: (r.n, r.lo, r.hi, r.check)
+        for r in ranked.groupBy("g").agg(
+            F.count("*").alias("n"), F.min("pos").alias("lo"), F.max("pos").alias("hi"),
+            F.sum(F.col("pos").cast("long") * (F.col("row_idx") % 9973)).alias("check"),
+        ).collect()
+    }
+    _, want = duckdb_rows(
+        "SELECT g, count(*), min(pos), max(pos), sum(pos * (row_idx % 9973)) FROM ("
+        "SELECT g, row_idx, row_number() OVER (PARTITION BY g ORDER BY y NULLS LAST, row_idx) AS pos FROM view_rows"
+        ") GROUP BY g",
+        folder,
+    )
+    assert got == {g: (c, lo, hi, int(s)) for g, c, lo, hi, s in want}
