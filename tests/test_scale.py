@@ -113,3 +113,39 @@ def test_rank_of_a_hot_group_uses_range_path(spark):
         folder,
     )
     assert got == {g: (c, lo, hi, int(s)) for g, c, lo, hi, s in want}
+
+
+def test_large_intake_sheet_blocks_match_single_window(spark):
+    from tallyspark.plans.intake.jobs import block_rows, intake_blocks
+
+    src, sheet, when = "sys/intake.xlsx", "pivot table", datetime.datetime(2024, 1, 1)
+    header = spark.createDataFrame(
+        [(src, sheet, 8, i, h, "text", when) for i, h in enumerate(["Fiscal Year", "Faculty", " Grand Total"])],
+        "src string, sheet string, row_idx long, col_idx int, value string, kind string, modified_at timestamp",
+    )
+    r = spark.range(9, 9 + ROWS).withColumnRenamed("id", "row_idx")
+    # Made-up layout: a year label every 500 rows, a sentinel every 61 rows,
+    # a subtotal row every 1000 rows; blocks cross chunk borders.
+    year = F.when(F.col("row_idx") % 500 == 9, F.concat(F.lit("Y"), (F.col("row_idx") / 500).cast("long").cast("string")))
+    year = F.when(F.col("row_idx") % 1000 == 999, F.lit("Y Total")).otherwise(year)
+    faculty = F.when(F.col("row_idx") % 61 == 60, F.lit("Unspecified")).otherwise(F.concat(F.lit("F"), (F.col("row_idx") % 7).cast("string")))
+    cells = r.select(
+        "row_idx",
+        F.array(
+            F.struct(F.lit(0).alias("c"), year.alias("v")),
+            F.struct(F.lit(1).alias("c"), faculty.alias("v")),
+            F.struct(F.lit(2).alias("c"), (F.col("row_idx") % 97).cast("string").alias("v")),
+        ).alias("cs"),
+    ).select("row_idx", F.explode("cs").alias("cell")).filter(F.col("cell.v").isNotNull())
+    body = cells.select(
+        F.lit(src).alias("src"), F.lit(sheet).alias("sheet"), "row_idx", F.col("cell.c").alias("col_idx"),
+        F.col("cell.v").alias("value"), F.lit("text").alias("kind"), F.lit(when).alias("modified_at"),
+    )
+    folder = tempfile.mkdtemp(prefix="run-bigintake-")
+    header.unionByName(body).repartition(16).write.parquet(f"{folder}/sheet_cells.parquet")
+    cells = spark.read.parquet(f"{folder}/sheet_cells.parquet")
+    rows = block_rows(intake_blocks(cells)).select(
+        "src", "row_idx", "block", F.col("block_year").alias("fiscal_year"), "faculty", "count"
+    )
+    n = assert_same_rows(rows, reference_sql("tallyspark.plans.intake", "sentinel_blocks"), folder)
+    assert n > 200_000
