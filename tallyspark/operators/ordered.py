@@ -56,7 +56,7 @@ Scan = LastSeen | NextSeen | CountBefore
 
 def add_chunk(df: DataFrame, order: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Tag each row with its chunk: consecutive positions ``order // chunk_rows``."""
-    return df.withColumn(CHUNK, F.floor(F.col(order) / F.lit(chunk_rows)).cast("long"))
+    return df.withColumn(CHUNK, F.expr(f"CAST(`{order}` AS BIGINT) div {int(chunk_rows)}"))
 
 
 def cluster_by_chunk(df: DataFrame, by: list[str]) -> DataFrame:
