@@ -123,3 +123,24 @@ def test_units_fixture(spark):
     assert (got[("3", "summer")], got[("3", "fall")], got[("3", "spring")]) == (150.0, 1000.0, 200.0)
     assert (got[("9", "summer")], got[("9", "fall")], got[("9", "spring")]) == (966.0, 800.0, 600.0)
     assert (got[("20+", "summer")], got[("20+", "fall")], got[("20+", "spring")]) == (84.0, 200.0, 0.0)
+
+
+def test_header_validation_on_odd_sheets(spark):
+    from fixtures import sheet_cells
+
+    from tallyspark.plans.workbooks.jobs import header_report
+
+    # Made-up sheets: a program sheet whose 'Women' column sits outside A:E,
+    # an intake sheet with every name, and a pivot sheet of an unknown layout.
+    programs = sheet_cells(spark, "p.xlsx", "pivot table by gender", 11,
+                           ["Faculty", "Program", "Men", "Notes", "Not reported", "Women"], [["A", "B", 1, None, 2, 3]])
+    intake = sheet_cells(spark, "n.xlsx", "pivot table", 8, ["Fiscal Year", "Faculty", " Grand Total"], [["2024/25", "A", 1]])
+    other = sheet_cells(spark, "o.xlsx", "pivot table", 8, ["Year", "Count"], [[2020, 1]])
+    notes = sheet_cells(spark, "o.xlsx", "Notes", 0, ["note"], [])
+    got = {(r.src, r.sheet): (r.layout, r.missing, r.ok)
+           for r in header_report(programs.unionByName(intake).unionByName(other).unionByName(notes)).collect()}
+    assert got == {
+        ("p.xlsx", "pivot table by gender"): ("programs", ["Women"], False),
+        ("n.xlsx", "pivot table"): ("intake", [], True),
+        ("o.xlsx", "pivot table"): ("unknown", [], False),
+    }
