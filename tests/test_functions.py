@@ -144,3 +144,34 @@ def test_header_validation_on_odd_sheets(spark):
         ("n.xlsx", "pivot table"): ("intake", [], True),
         ("o.xlsx", "pivot table"): ("unknown", [], False),
     }
+
+
+def test_ingest_names_cells_by_header(spark):
+    import datetime as dt
+
+    from tallyspark.plans.workbooks.jobs import named_sheet_cells
+
+    when = dt.datetime(2024, 1, 1)
+    # Made-up cells: a blank header cell, a header beyond column 4, a blank
+    # body cell and an exact copy of one cell.
+    rows = [
+        ("p.xlsx", "pivot table by gender", 11, 0, "Faculty", "text", when),
+        ("p.xlsx", "pivot table by gender", 11, 1, None, None, when),
+        ("p.xlsx", "pivot table by gender", 11, 5, "Notes", "text", when),
+        ("p.xlsx", "pivot table by gender", 12, 0, "Arts", "text", when),
+        ("p.xlsx", "pivot table by gender", 12, 0, "Arts", "text", when),
+        ("p.xlsx", "pivot table by gender", 12, 1, "History", "text", when),
+        ("p.xlsx", "pivot table by gender", 12, 5, "note", "text", when),
+        ("p.xlsx", "pivot table by gender", 13, 0, None, None, when),
+        ("a.xlsx", "pivot table", 8, 0, "Age", "text", when),
+        ("a.xlsx", "pivot table", 8, 1, "2023", "int", when),
+        ("a.xlsx", "pivot table", 9, 1, "12.0", "float", when),
+        ("a.xlsx", "Notes", 9, 1, "x", "text", when),
+    ]
+    cells = spark.createDataFrame(rows, "src string, sheet string, row_idx long, col_idx int, value string, kind string, modified_at timestamp")
+    got = sorted(tuple(r) for r in named_sheet_cells(cells).collect())
+    assert got == [
+        ("a.xlsx", "pivot table", 9, "2023", "12.0", "float"),
+        ("p.xlsx", "pivot table by gender", 12, "Faculty", "Arts", "text"),
+        ("p.xlsx", "pivot table by gender", 13, "Faculty", None, None),
+    ]
