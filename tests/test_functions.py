@@ -175,3 +175,26 @@ def test_ingest_names_cells_by_header(spark):
         ("p.xlsx", "pivot table by gender", 12, "Faculty", "Arts", "text"),
         ("p.xlsx", "pivot table by gender", 13, "Faculty", None, None),
     ]
+
+
+def test_bar_view_search_shares_and_summary(spark):
+    import os
+    import tempfile
+
+    from tallyspark.operators.stats import summarize
+    from tallyspark.plans.views.jobs import query_bar_view
+
+    # Made-up stored program view; one row is stored twice.
+    rows = [(1, "programs", "total-count", i, x, y, None, None, None) for i, (x, y) in enumerate(
+        [("Closed", 0.0), ("Economics", 8.0), ("Physics", 32.0), ("History", 40.0), ("Economics", 42.0)])]
+    rows.append(rows[1])
+    schema = ("snapshot_id long, category string, view string, row_idx long, x string, y double, "
+              "series string, unit string, details map<string,double>")
+    folder = tempfile.mkdtemp(prefix="run-views-")
+    spark.createDataFrame(rows, schema).write.parquet(os.path.join(folder, "view_rows.parquet"))
+    got = sorted((r.row_idx, r.percentage) for r in query_bar_view(spark, folder, 1, keyword="ECON").collect())
+    assert got == [(1, 16.0), (4, 84.0)]
+    assert query_bar_view(spark, folder, 1, keyword="%").count() == 0
+    matched = spark.read.parquet(os.path.join(folder, "view_rows.parquet")).dropDuplicates(["row_idx"]).filter("lower(x) like '%econ%'")
+    s = summarize(matched, ["view"], "y").collect()[0]
+    assert (s.total, s.mean, s.median, s.modes) == (50.0, 25.0, 25.0, "None")
