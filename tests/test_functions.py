@@ -198,3 +198,18 @@ def test_bar_view_search_shares_and_summary(spark):
     matched = spark.read.parquet(os.path.join(folder, "view_rows.parquet")).dropDuplicates(["row_idx"]).filter("lower(x) like '%econ%'")
     s = summarize(matched, ["view"], "y").collect()[0]
     assert (s.total, s.mean, s.median, s.modes) == (50.0, 25.0, 25.0, "None")
+
+
+def test_age_fixture(spark):
+    from fixtures import sheet_cells
+
+    from tallyspark.operators.stats import summarize
+    from tallyspark.plans.ages.jobs import age_distribution_rows
+
+    # Made-up age sheet: a text age, a fractional age, an age above 90 and a total row.
+    body = [[17, 5], [18, 40], [19, None], ["20", 7], [20.5, 3], [90, 5], [91, 2], ["Grand Total", 62]]
+    cells = sheet_cells(spark, "a.xlsx", "pivot table", 8, ["Age", "2023"], body)
+    ages = age_distribution_rows(cells)
+    assert sorted((r.age, r["count"]) for r in ages.collect()) == [(17, 5), (18, 40), (19, 0), (90, 5)]
+    s = summarize(ages.withColumn("y", ages["count"].cast("double")), ["src"], "y").collect()[0]
+    assert (s.total, s.mean, s.median, s.modes) == (50.0, 12.5, 5.0, "5.00")
