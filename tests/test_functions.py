@@ -213,3 +213,13 @@ def test_age_fixture(spark):
     assert sorted((r.age, r["count"]) for r in ages.collect()) == [(17, 5), (18, 40), (19, 0), (90, 5)]
     s = summarize(ages.withColumn("y", ages["count"].cast("double")), ["src"], "y").collect()[0]
     assert (s.total, s.mean, s.median, s.modes) == (50.0, 12.5, 5.0, "5.00")
+
+
+def test_intake_distribution_fixture(spark):
+    from fixtures import INTAKE_HEADER, INTAKE_ROWS, sheet_cells
+
+    from tallyspark.plans.intake.jobs import intake_distribution_rows
+
+    cells = sheet_cells(spark, "n.xlsx", "pivot table", 8, INTAKE_HEADER, INTAKE_ROWS)
+    got = sorted((r.pos, r.faculty, r["count"]) for r in intake_distribution_rows(cells).collect())
+    assert got == [(1, "Science", 40), (2, "Arts", 60)]
