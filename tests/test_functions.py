@@ -223,3 +223,27 @@ def test_intake_distribution_fixture(spark):
     cells = sheet_cells(spark, "n.xlsx", "pivot table", 8, INTAKE_HEADER, INTAKE_ROWS)
     got = sorted((r.pos, r.faculty, r["count"]) for r in intake_distribution_rows(cells).collect())
     assert got == [(1, "Science", 40), (2, "Arts", 60)]
+
+
+def test_select_view_defaults_to_first(spark):
+    import datetime as dt
+    import os
+    import tempfile
+
+    from tallyspark.plans.views.jobs import select_view
+
+    folder = tempfile.mkdtemp(prefix="run-select-")
+    rows = [(1, "programs", v, i, f"x{i}", float(i), None, None, None) for v, i in [("men-count", 0), ("total-count", 1), ("total-count", 2)]]
+    spark.createDataFrame(rows, "snapshot_id long, category string, view string, row_idx long, x string, y double, "
+                          "series string, unit string, details map<string,double>").write.parquet(os.path.join(folder, "view_rows.parquet"))
+    # Made-up catalog: total-count comes first on the page.
+    cat = [(1, "programs", "Headcounts", 1, v, p, v, v, "bar", "Program", "Total", None, [], dt.datetime(2024, 1, 1))
+           for v, p in [("total-count", 0), ("men-count", 1)]]
+    spark.createDataFrame(cat, "snapshot_id long, category string, category_title string, category_pos int, view string, "
+                          "view_pos int, label string, title string, kind string, x_name string, y_name string, "
+                          "series_name string, detail_columns array<string>, built_at timestamp").write.parquet(
+        os.path.join(folder, "view_catalog.parquet"))
+    assert sorted((r.view, r.row_idx) for r in select_view(spark, folder, 1, "programs").collect()) == [
+        ("total-count", 1), ("total-count", 2)]
+    assert [r.row_idx for r in select_view(spark, folder, 1, "programs", "men-count").collect()] == [0]
+    assert select_view(spark, folder, 1, "nope").count() == 0
