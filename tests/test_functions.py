@@ -247,3 +247,22 @@ def test_select_view_defaults_to_first(spark):
         ("total-count", 1), ("total-count", 2)]
     assert [r.row_idx for r in select_view(spark, folder, 1, "programs", "men-count").collect()] == [0]
     assert select_view(spark, folder, 1, "nope").count() == 0
+
+
+def test_percent_to_count_uses_each_tables_last_row(spark, tmp_path):
+    from tallyspark.plans.units.jobs import percent_to_count
+
+    # Made-up units report with two tables: a full base row, and a short base row.
+    row = ["x"] * 18
+    t1 = [list(row), list(row)]
+    t1[0][5], t1[0][11], t1[0][17] = "7", "50", "n/a"
+    t1[1][5], t1[1][11], t1[1][17] = "1,200", "2,000", "800"
+    t2 = [list(row), ["base"]]
+    t2[0][5] = "10"
+    pages = spark.createDataFrame([("i/units/units_enrolled.pdf", 0, "Units", [t1, t2], WHEN)], PAGE_SCHEMA)
+    pages.write.parquet(str(tmp_path / "report_pages.parquet"))
+    got = {(r.table_idx, r.row, r.season): r["count"] for r in percent_to_count(spark, str(tmp_path)).collect()}
+    assert got == {
+        (0, 0, "summer"): 84.0, (0, 0, "fall"): 1000.0, (0, 0, "spring"): None,
+        (1, 0, "summer"): None, (1, 0, "fall"): None, (1, 0, "spring"): None,
+    }
