@@ -15,12 +15,13 @@ from dataclasses import dataclass
 from operator import eq
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm.labelled import class_sizes, examples, held_out, vote
-from tallyspark.llm.text import documents, map_arrow, utf8
+from tallyspark.llm.text import ROWS_PER_STEP, documents, map_arrow, utf8
 from tallyspark.sources.tables import read_table
 
 DIMENSIONS = 32
@@ -102,19 +103,25 @@ def fit(docs: DataFrame, labels: DataFrame) -> QualityModel:
     return model
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """doc_id, ``row`` (a key of the row) and score of every text.
+def quality_score(spark: SparkSession, model: QualityModel, text: str = "text") -> Column:
+    """The score of a text column; null counts as empty.
 
-    Null text counts as empty; a text without a term gets the share of good documents.
+    A text without a term gets the share of good documents among labelled ones.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        parts = [texts[at : at + ROWS_PER_STEP] for at in range(0, len(texts), ROWS_PER_STEP)]
+        return pd.Series(np.concatenate([shared.value.score(np.array([surface_terms(t) for t in part])) for part in parts] or [[]]))
+
+    return score(utf8(text))
 
-    def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-        counts = np.array([surface_terms(t) for t in batch["text"].to_pylist()])
-        return pa.RecordBatch.from_arrays([batch["doc_id"], batch["row"], pa.array(shared.value.score(counts))], ["doc_id", "row", "score"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), utf8().alias("text"))
-    return map_arrow(rows.withColumn("row", F.xxhash64("doc_id", "text")), step, "doc_id long, row long, score double")
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without the texts that score below THRESHOLD; all columns stay as they are."""
+    score = quality_score(docs.sparkSession, fit(docs, labels))
+    return docs.withColumn("_score", score).filter(F.col("_score") >= THRESHOLD).select(*docs.columns)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,5 +131,6 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     an empty result.  Without labels every score is 0.
     """
     docs = documents(spark, data_dir)
-    scored = score_quality(docs, fit(docs, read_table(spark, data_dir, "labels")))
+    score = quality_score(spark, fit(docs, read_table(spark, data_dir, "labels")))
+    scored = docs.select(F.col("doc_id").cast("long"), score.alias("score"))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

@@ -175,14 +175,16 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     joined = docs.withColumn("_row", key).join(found, "_row", "left")
 
     @F.udf("string", useArrow=True)
-    def cut(text: str, runs: list) -> str:
-        return without_repeats(text.encode(), runs, length).decode()
+    def cut(text: str | None, runs: list | None) -> str | None:
+        return None if runs is None else without_repeats(text.encode(), runs, length).decode()
 
-    same = joined.filter("_runs is null").select(*docs.columns)
-    changed = joined.filter("_runs is not null").withColumn("text", cut("text", "_runs")).filter("text != ''").select(*docs.columns)
+    repeated = F.col("_runs").isNotNull()
+    texts = joined.withColumn("_cut", cut(F.when(repeated, F.col("text")), "_runs"))
+    left = texts.filter(~repeated | (F.col("_cut") != "")).withColumn("text", F.when(repeated, F.col("_cut")).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return same.union(changed)
+        kind = docs.schema["n_chars"].dataType
+        left = left.withColumn("n_chars", F.when(repeated, F.length("text").cast(kind)).otherwise(F.col("n_chars")))
+    return left.select(*docs.columns)
 
 
 def kept_words(docs: DataFrame, length: int = 50) -> DataFrame:

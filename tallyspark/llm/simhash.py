@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.llm.arrays import small_side
 from tallyspark.llm.components import connected_components
 from tallyspark.llm.text import documents, map_arrow, utf8
 from tallyspark.operators.materialize import materialize
@@ -163,6 +164,17 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 3)
     return prints.join(groups, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def keep_one_of_each(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
+    """The document with the smallest doc_id of each near-duplicate group; all columns stay as they are.
+
+    Of rows that share this doc_id one is kept.  Documents without an id stay.
+    """
+    groups = near_duplicate_groups(docs, shingle, max_bits)
+    chosen = materialize(groups.filter("doc_id = component_id").select("doc_id").distinct())
+    kept = docs.join(small_side(chosen), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.union(docs.filter("doc_id is null"))
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: shingles of 3 words, fingerprints within 3 bits."""
     return near_duplicate_groups(documents(spark, data_dir), shingle=3, max_bits=3)
