@@ -88,7 +88,7 @@ def _runs(rows: DataFrame, length: int) -> DataFrame:
         if not found:
             return None
         start, width, anchor, run = map(np.concatenate, zip(*found, strict=True))
-        own = batch.take(pa.array(which))
+        own = batch.select(["row", "doc_id"]).take(pa.array(which))
         return pa.RecordBatch.from_arrays(
             [own["row"], own["doc_id"], *(pa.array(x) for x in (start.astype(np.int32), width.astype(np.int32), anchor.view(np.int64), run.view(np.int64)))],
             ["row", "doc_id", "start", "width", "anchor", "run"],
@@ -107,7 +107,7 @@ def _windows(rows: DataFrame, length: int) -> DataFrame:
             found.append((start, Sequences(text.split()).hash(start, length)))
             which += [i] * len(start)
         start, hashes = map(np.concatenate, zip(*found, strict=True))
-        own = batch.take(pa.array(which))
+        own = batch.select(["row", "doc_id"]).take(pa.array(which))
         return pa.RecordBatch.from_arrays(
             [own["row"], own["doc_id"], pa.array(start.astype(np.int32)), pa.array(hashes.view(np.int64))], ["row", "doc_id", "start", "window"]
         )
