@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,6 @@ from tallyspark.sources.tables import read_table
 #: Rows handed to one call of a batch function; bounds a task's working set.
 ROWS_PER_STEP = 500
 
-_RUN = re.compile(r"[ \n]\s|\s[ \n]|^\s|\s$")
 _SPACE = re.compile(r"\s")
 _BREAK = re.compile(r"(?<=\S)(?=[ \n]\S)")
 
@@ -66,10 +66,10 @@ def pieces_of(text: str) -> list[str]:
     starts with is left out; a line feed stays.  The first piece starts as the
     text does.
     """
-    if _RUN.search(text):
-        parts = _BREAK.split(text)
-        return [parts[0], *[p[1:] if p[0] == " " else p for p in parts[1:]]]
-    return text.replace("\n", " \n").split(" ")
+    if text.replace("\n", " ") == " ".join(text.split()):  # single spaces and line feeds only
+        return text.replace("\n", " \n").split(" ")
+    parts = _BREAK.split(text)
+    return [parts[0], *[p[1:] if p[0] == " " else p for p in parts[1:]]]
 
 
 class PieceCache:
@@ -80,7 +80,7 @@ class PieceCache:
     cache starts afresh when it holds ``most`` pieces.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], dtype: type = np.uint16, most: int = 600_000) -> None:
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], dtype: type = np.uint16, most: int = 1_000_000) -> None:
         self.encode, self.most = encode, most
         self.dtype = np.dtype(dtype)
         (self.tab,), (line_feed,), *marks = encode(["\t", "\n", ".", ","])
@@ -116,6 +116,9 @@ class PieceCache:
         """The ids of ``text`` as consecutive unsigned integers."""
         return next(self.all_ids([text]))
 
+    def _unknown(self, split: list[list[str]]) -> set[str]:
+        return set(filterfalse(self.known.__contains__, chain.from_iterable(split)))
+
     def all_ids(self, texts: list[str]) -> Iterator[bytes]:
         split = [pieces_of(text) for text in texts]
         heads = [b""] * len(texts)
@@ -124,10 +127,10 @@ class PieceCache:
                 heads[i] = self._one(pieces.pop(0))
             else:  # read as the start of a line, whose line feed is taken off again
                 pieces[0] = "\n" + pieces[0]
-        new = set().union(*split).difference(self.known)
+        new = self._unknown(split)
         if len(self.known) + len(new) > self.most:
             self.known = dict(self.start)
-            new = set().union(*split).difference(self.known)
+            new = self._unknown(split)
         self._learn(new)
         for text, head, pieces in zip(texts, heads, split, strict=True):
             ids = b"".join([self.known[p] for p in pieces])
