@@ -30,7 +30,7 @@ _SMOOTHING = 0.1
 _FLOOR = 1e-7
 #: Longer words are read in parts of this many letters.
 _LONGEST = 40
-_MOST_WORDS = 200_000
+_MOST_WORDS = 400_000
 
 
 def _words(text: str) -> list[str]:
@@ -85,7 +85,8 @@ class LanguageModel:
                 total[piece, k] += n
         self.chances = total / total.sum(0)
         self.number = {p: i for i, p in enumerate(pieces) if p.removeprefix(_START).isalpha() or p == _START}
-        self.longest = max(map(len, self.number), default=1)
+        # Beginnings of pieces that are none themselves, so a search knows when to stop.
+        self.begun = {p[:n]: None for p in self.number for n in range(1, len(p))} | self.number
         self._forget()
 
     def _forget(self) -> None:
@@ -94,23 +95,28 @@ class LanguageModel:
 
     def word_chances(self, words: list[str]) -> np.ndarray:
         """Log probability of each word in each language: a forward pass over all words at once."""
-        get, longest = self.number.get, self.longest
-        steps: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
+        begun = self.begun
+        steps: dict[int, list[int]] = defaultdict(list)  # by end: word, start and piece in one number
+        floor = len(self.chances)
         for k, word in enumerate(words):
             text = _START + word
             for a in range(len(text)):
-                for b in range(a + 1, min(len(text), a + longest) + 1):
-                    piece = get(text[a:b])
-                    if piece is not None:
-                        steps[b].append((k, a, piece))
-                    elif b == a + 1:
-                        steps[b].append((k, a, -1))
+                place = (k * 64 + a) << 32
+                if self.number.get(text[a]) is None:
+                    steps[a + 1].append(place + floor)
+                for b in range(a + 1, len(text) + 1):
+                    part = text[a:b]
+                    if part not in begun:
+                        break
+                    if (piece := begun[part]) is not None:
+                        steps[b].append(place + piece)
         sizes = np.array([len(w) + 1 for w in words])
         chances = np.vstack([self.chances, np.full(len(self.languages), _FLOOR)])
         forward = np.zeros((len(words), sizes.max(initial=0) + 1, len(self.languages)))
         forward[:, 0] = 1
         for b in sorted(steps):
-            k, a, piece = np.array(steps[b]).T
+            packed = np.array(steps[b], np.int64)
+            k, a, piece = packed >> 38, packed >> 32 & 63, packed & 0xFFFFFFFF
             reached = forward[k, a] * chances[piece]
             first = np.flatnonzero(np.diff(k, prepend=-1))
             forward[k[first], b] = np.add.reduceat(reached, first)
