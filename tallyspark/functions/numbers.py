@@ -36,18 +36,23 @@ def _trimmed(col: Column) -> Column:
     return F.regexp_replace(col, r"^\s+|\s+$", "")
 
 
+def _decimal(text: Column) -> Column:
+    """A decimal number's text as a double; casts alone would also take '12d', 'NaN' and 'inf'."""
+    return F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), text.try_cast("double"))
+
+
 def whole_number(col: Column | str) -> Column:
     """A cell's text read as a whole number: '12' and '12.0' give 12.
 
     Anything that is not a finite whole number (text, '12.5', NULL) is NULL.
     """
-    d = _trimmed(as_col(col)).try_cast("double")
+    d = _decimal(_trimmed(as_col(col)))
     return F.when((d % F.lit(1.0)) == F.lit(0.0), d.try_cast("bigint"))
 
 
 def parse_number(col: Column | str) -> Column:
     """Formatted number to double: '65,000' -> 65000.0; '-' or '40%' -> NULL."""
-    return _trimmed(F.replace(as_col(col), F.lit(","), F.lit(""))).try_cast("double")
+    return _decimal(_trimmed(F.replace(as_col(col), F.lit(","), F.lit(""))))
 
 
 def parse_percent(col: Column | str, has_pct: Column | bool = True) -> Column:
@@ -59,4 +64,4 @@ def parse_percent(col: Column | str, has_pct: Column | bool = True) -> Column:
     c = as_col(col)
     flag = has_pct if isinstance(has_pct, Column) else F.lit(bool(has_pct))
     stripped = F.when(flag, F.regexp_replace(c, "%+$", "")).otherwise(c)
-    return _trimmed(stripped).try_cast("double")
+    return _decimal(_trimmed(stripped))

@@ -13,7 +13,7 @@ from tallyspark.functions._cols import as_col, as_value
 
 # A cased letter: upper, lower or title case.  Title casing follows these,
 # so digits, apostrophes and uncased scripts start a new word.
-_CASED = r"\p{Lu}\p{Ll}\p{Lt}"
+_CASED = r"\p{IsLowercase}\p{IsUppercase}\p{Lt}"
 _RUNS = rf"([{_CASED}]+|[^{_CASED}]+)"
 
 # Suffix of the income labels in outcome reports; the dash is U+2212.
@@ -38,7 +38,7 @@ def title_case(col: Column | str) -> Column:
         runs,
         lambda r: F.when(
             r.rlike(f"^[{_CASED}]"),
-            F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))),
+            F.initcap(r),
         ).otherwise(r),
     )
     return F.array_join(fixed, "")

@@ -52,7 +52,7 @@ def view_stats(rows: DataFrame) -> DataFrame:
 
 def keyword_search(spark: SparkSession, data_dir: str, keyword: str | None = SEARCH_KEYWORD) -> DataFrame:
     """Every stored row, in every snapshot and view, whose label contains ``keyword``."""
-    rows = search(distinct_rows(view_rows(spark, data_dir)), keyword)
+    rows = distinct_rows(search(view_rows(spark, data_dir), keyword))
     return rows.select(*ROW_KEY, "x")
 
 
@@ -82,7 +82,7 @@ def bar_views(catalog: DataFrame) -> DataFrame:
 
 def summarize_views(spark: SparkSession, data_dir: str, keyword: str | None = SUMMARY_KEYWORD) -> DataFrame:
     """Summary of the keyword-matched rows of every stored bar view."""
-    rows = search(distinct_rows(view_rows(spark, data_dir)), keyword)
+    rows = distinct_rows(search(view_rows(spark, data_dir), keyword))
     bars = rows.join(bar_views(view_catalog(spark, data_dir)), VIEW_KEY, "left_semi")
     return view_stats(bars).select(*VIEW_KEY, *SUMMARY_COLUMNS)
 

@@ -1,8 +1,7 @@
 """Answer view requests continuously from the request log.
 
-Repeated log rows are copies with the same ``received_at``; a watermark on
-``received_at`` lets the de-duplication state expire while copies that
-arrive together or soon after are dropped.  Each micro-batch is answered
+Repeated log rows are copies with the same ``received_at``.  They may arrive at any
+time and files in any order, so the state keeps every key and no request is lost.  Each micro-batch is answered
 with the same rules as the batch job and written to its own partition of
 the answers table, so a retried batch replaces its own output only.
 """
@@ -16,11 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyspark.plans.views.jobs import answer_requests
 
 ANSWER_COLUMNS = ["request_id", "view", "kind", "n_rows", "total", "mean", "median", "modes"]
-COPY_DELAY = "7 days"
 
 
-def deduplicated_requests(stream: DataFrame, delay: str = COPY_DELAY) -> DataFrame:
-    return stream.withWatermark("received_at", delay).dropDuplicates(["request_id", "received_at"])
+def deduplicated_requests(stream: DataFrame) -> DataFrame:
+    return stream.dropDuplicates(["request_id", "received_at"])
 
 
 def answer_batch(batch: DataFrame, batch_id: int, rows: DataFrame, catalog: DataFrame, answers_path: str) -> None:
@@ -31,11 +29,11 @@ def answer_batch(batch: DataFrame, batch_id: int, rows: DataFrame, catalog: Data
 
 
 def serve_requests(
-    stream: DataFrame, rows: DataFrame, catalog: DataFrame, answers_path: str, checkpoint_path: str, delay: str = COPY_DELAY
+    stream: DataFrame, rows: DataFrame, catalog: DataFrame, answers_path: str, checkpoint_path: str
 ) -> StreamingQuery:
     """Start answering requests of ``stream``; runs until the present files are processed."""
     return (
-        deduplicated_requests(stream, delay)
+        deduplicated_requests(stream)
         .writeStream.foreachBatch(lambda df, bid: answer_batch(df, bid, rows, catalog, answers_path))
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)

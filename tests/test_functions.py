@@ -266,3 +266,17 @@ def test_percent_to_count_uses_each_tables_last_row(spark, tmp_path):
         (0, 0, "summer"): 84.0, (0, 0, "fall"): 1000.0, (0, 0, "spring"): None,
         (1, 0, "summer"): None, (1, 0, "fall"): None, (1, 0, "spring"): None,
     }
+
+
+def test_only_decimal_numbers_are_numbers(spark):
+    texts = ["12d", "12f", "NaN", "inf", "Infinity", "0x1", "", "12", " 12.5 ", "1e3", "-.5"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = rows.select("i", parse_number("t").alias("n"), whole_number("t").alias("w")).orderBy("i").collect()
+    assert [r.n for r in got] == [None] * 7 + [12.0, 12.5, 1000.0, -0.5]
+    assert [r.w for r in got] == [None] * 7 + [12, None, 1000, None]
+
+
+def test_title_case_of_special_letters(spark):
+    texts = ["ßeta", "ǆabc", "aªb", "o'NEIL ärzte"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    assert [r.t for r in rows.select("i", title_case("t").alias("t")).orderBy("i").collect()] == [t.title() for t in texts]
