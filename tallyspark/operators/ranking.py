@@ -1,15 +1,13 @@
-"""Positions of rows within a group under a total order, safe for huge groups.
+"""Positions of rows within a group under a total order, for groups of any size.
 
-``row_number()`` over a window partitioned by the group is exact but puts a
-whole group in one task.  When the largest group is small that is the
-fastest plan and it is used.  Beyond that bound the rows are range-partitioned
-on (group, order) -- Spark samples the keys, so one hot group is spread over
-many tasks -- and the position becomes
+A window over the group would put a whole group in one task.  Instead the rows are
+range-partitioned on (group, order) -- Spark samples the keys, so one hot group is
+spread over many tasks -- and the position becomes
 
     rows of the same group in earlier range partitions + position inside this one.
 
-The range-partitioned rows are checkpointed first so that every later read
-sees the same partition assignment, even after a lost executor.
+The range-partitioned rows are checkpointed first so that every later read sees the same
+partition assignment, even after a lost executor.
 """
 
 from __future__ import annotations
@@ -17,62 +15,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.operators.materialize import materialize
 from tallyspark.session import checkpoint_root
 
-# Largest group that may be ranked inside a single task.
-MAX_GROUP_ROWS = 2_000_000
 _PART = "_range_part"
 
 
-def largest_group(df: DataFrame, by: list[str]) -> int:
-    """Rows in the largest group (0 for an empty input); partial aggregation keeps it cheap."""
-    row = df.groupBy(*by).count().agg(F.max("count").alias("m")).first()
-    return int(row["m"] or 0) if row is not None else 0
+def rank_within(df: DataFrame, by: list[str], orders: dict[str, list[Column]]) -> DataFrame:
+    """Add one column per ``orders`` entry: the 1-based position of each row within ``by``
+    sorted by that order.
 
-
-def rank_within(
-    df: DataFrame,
-    by: list[str],
-    orders: dict[str, list[Column]],
-    max_group_rows: int = MAX_GROUP_ROWS,
-    group_bound: int | None = None,
-) -> DataFrame:
-    """Add one column per ``orders`` entry: the 1-based position of each row
-    within ``by`` sorted by that order.
-
-    Every order must be a total order inside each group (end it with a
-    unique column) so that positions are deterministic.  A NULL group key is
-    a group of its own.  One size check serves all orders; the input is
-    materialised first, so the check and the ranking read it without
-    recomputing it.
-
-    ``group_bound`` is an upper bound on group sizes known from the source
-    (for example the body rows of the largest sheet); when it is within
-    ``max_group_rows`` no check is run at all.
+    Every order must be a total order inside each group (end it with a unique column) so
+    that positions are deterministic.  A NULL group key is a group of its own; with an empty
+    ``by`` all rows are one group.
     """
-    if group_bound is not None and group_bound <= max_group_rows:
-        return _rank_in_windows(df, by, orders)
-    df = materialize(df)
-    if largest_group(df, by) <= max_group_rows:
-        return _rank_in_windows(df, by, orders)
     for out, order in orders.items():
-        df = _rank_by_ranges(df, by, order, out)
+        df = running_total_by_ranges(df, by, order, F.lit(1), "_running")
+        df = df.withColumn(out, F.col("_running").cast("int")).drop("_running")
     return df
 
 
-def _rank_in_windows(df: DataFrame, by: list[str], orders: dict[str, list[Column]]) -> DataFrame:
-    # One exchange on the group key, one sort per order.
-    return df.withColumns(
-        {out: F.row_number().over(Window.partitionBy(*by).orderBy(*order)) for out, order in orders.items()}
-    )
-
-
-def _rank_by_ranges(df: DataFrame, by: list[str], order: list[Column], out: str) -> DataFrame:
-    ranked = running_total_by_ranges(df, by, order, F.lit(1), "_running")
-    return ranked.withColumn(out, F.col("_running").cast("int")).drop("_running")
-
-
 def running_total_by_ranges(df: DataFrame, by: list[str], order: list[Column], weight: Column, out: str) -> DataFrame:
     """Inclusive running total of ``weight`` within ``by`` in ``order``, without
     putting a group in one task: range-partition on (group, order), total

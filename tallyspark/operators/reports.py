@@ -74,6 +74,14 @@ def _first_true(flags: Column) -> Column:
     return F.array_position(flags, F.lit(True))
 
 
+def has_cell(tables: Column, text: Column) -> Column:
+    """Whether any table of a page has a cell equal to ``text``; false for missing tables."""
+    return F.coalesce(
+        F.exists(tables, lambda t: F.coalesce(F.exists(t, lambda r: F.coalesce(F.array_contains(r, text), F.lit(False))), F.lit(False))),
+        F.lit(False),
+    )
+
+
 def anchored_rows(tables: Column, anchor: Column, skip: Column, n_rows: Column) -> Column:
     """Rows taken after an anchor cell, or NULL.
 

@@ -85,17 +85,6 @@ class SheetReader:
     def header(self) -> DataFrame:
         return sheet_header(self.base, *self._header_args)
 
-    def max_body_rows(self) -> int:
-        """Upper bound on the body rows of any one sheet read here (0 when none).
-
-        Positions are 0-based and unique within a sheet, so a sheet has at
-        most ``max(row_idx) - header_row`` body rows.  One partial aggregate
-        over the scan.
-        """
-        row = self.base.agg(F.max("row_idx").alias("m")).first()
-        top = row["m"] if row is not None else None
-        return max(int(top) - self.header_row, 0) if top is not None else 0
-
     def _named_cells(self) -> DataFrame:
         body = self.base.filter(F.col("row_idx") > F.lit(self.header_row))
         how = "inner" if self.qualified else "left"

@@ -9,24 +9,19 @@ raw rows of a group in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions import round2, two_decimals
-from tallyspark.operators.materialize import materialize
-from tallyspark.operators.ranking import MAX_GROUP_ROWS, largest_group, running_total_by_ranges
+from tallyspark.operators.ranking import running_total_by_ranges
 
 NO_MODE = "None"
 _CNT = "_cnt"
 
 
-def value_histogram(df: DataFrame, by: list[str], y: str, distinct_on: str | None = None) -> DataFrame:
-    """Count rows per (group, value), NULL values included.
-
-    With ``distinct_on``, rows sharing that key within a group count once,
-    which drops exact repeats without a separate de-duplication shuffle.
-    """
-    counter = F.count_distinct(F.col(distinct_on)) if distinct_on else F.count(F.lit(1))
+def value_histogram(df: DataFrame, by: list[str], y: str, weight: Column | None = None) -> DataFrame:
+    """Count rows per (group, value), NULL values included; ``weight`` is the rows that one row stands for."""
+    counter = F.count(F.lit(1)) if weight is None else F.sum(weight)
     return df.groupBy(*by, y).agg(counter.cast("long").alias(_CNT))
 
 
@@ -53,44 +48,26 @@ def _finish(agg: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
-def summarize_histogram(
-    hist: DataFrame, by: list[str], y: str, max_group_rows: int = MAX_GROUP_ROWS, group_bound: int | None = None
-) -> DataFrame:
+def summarize_histogram(hist: DataFrame, by: list[str], y: str) -> DataFrame:
     """n_rows, total, mean, median, modes (and n_values) per group from a value histogram.
 
-    When every group has few distinct values, windows over the group do all
-    of it in one exchange.  Otherwise the group totals are aggregated and
-    joined back, and the running counts for the median come from range
-    partitioning, so a group with very many distinct values is spread over
-    many tasks.  ``group_bound``, an upper bound on the rows of a group known
-    from the source, skips the measurement when it is within the limit.
+    The running counts that the median needs come from range partitioning, so a group with
+    very many distinct values is spread over many tasks.
     """
-    if group_bound is not None and group_bound <= max_group_rows:
-        return _summarize_in_windows(hist, by, y)
-    hist = materialize(hist)
-    if largest_group(hist, by) <= max_group_rows:
-        return _summarize_in_windows(hist, by, y)
-    return _summarize_by_ranges(hist, by, y)
-
-
-def _summarize_by_ranges(hist: DataFrame, by: list[str], y: str) -> DataFrame:
-    val = F.col(y)
-    cnt = F.col(_CNT)
+    val, cnt = F.col(y), F.col(_CNT)
     nonnull_cnt = F.when(val.isNotNull(), cnt)
-    groups = hist.groupBy(*by).agg(
+    h = running_total_by_ranges(hist, by, [val.asc_nulls_last()], F.coalesce(nonnull_cnt, F.lit(0)), "_cum")
+    groups = h.groupBy(*[F.col(c).alias(f"_k_{c}") for c in by]).agg(
         F.sum(cnt).alias("n_rows"),
         F.coalesce(F.sum(nonnull_cnt), F.lit(0)).alias("_n_vals"),
         F.max(nonnull_cnt).alias("_max_cnt"),
         F.sum(val * cnt).alias("_sum"),
     )
-    keyed = groups.select(*[F.col(c).alias(f"_k_{c}") for c in by], "n_rows", "_n_vals", "_max_cnt", "_sum")
-    cond = [hist[c].eqNullSafe(keyed[f"_k_{c}"]) for c in by]
-    h = hist.join(keyed, cond, "inner").drop(*[f"_k_{c}" for c in by])
-    h = running_total_by_ranges(h, by, [val.asc_nulls_last()], F.coalesce(nonnull_cnt, F.lit(0)), "_cum")
+    h = h.join(groups, [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in by], "inner")
     at_lo, at_hi = _median_from_cumulative(val, F.col("_cum"), cnt, F.col("_n_vals"))
     # With a top count of 2 or more there are fewer modes than rows; with a
     # top count of 1 every value is a mode, which is an answer only when
-    # there are NULL rows besides.
+    # there are NULL rows besides.  The list is the answer, so it is as long as that.
     real = (F.col("_max_cnt") >= 2) | (F.col("_n_vals") < F.col("n_rows"))
     is_mode = val.isNotNull() & (cnt == F.col("_max_cnt")) & real
     agg = h.groupBy(*by).agg(
@@ -104,45 +81,7 @@ def _summarize_by_ranges(hist: DataFrame, by: list[str], y: str) -> DataFrame:
     return _finish(agg, by)
 
 
-def _summarize_in_windows(hist: DataFrame, by: list[str], y: str) -> DataFrame:
-    val = F.col(y)
-    cnt = F.col(_CNT)
-    group = Window.partitionBy(*by)
-    running = group.orderBy(val.asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    nonnull_cnt = F.when(val.isNotNull(), cnt)
-    h = hist.withColumns(
-        {
-            "_n_rows": F.sum(cnt).over(group),
-            "_n_vals": F.coalesce(F.sum(nonnull_cnt).over(group), F.lit(0)),
-            "_max_cnt": F.max(nonnull_cnt).over(group),
-            "_cum": F.sum(nonnull_cnt).over(running),
-        }
-    )
-    h = h.withColumn("_is_mode", val.isNotNull() & (cnt == F.col("_max_cnt")))
-    h = h.withColumn("_n_modes", F.count_if(F.col("_is_mode")).over(group))
-    at_lo, at_hi = _median_from_cumulative(val, F.col("_cum"), cnt, F.col("_n_vals"))
-    # The mode list is only gathered when it is a real answer: when every
-    # row is its own mode the answer is 'None' and nothing is collected.
-    real_modes = F.col("_is_mode") & (F.col("_n_modes") < F.col("_n_rows"))
-    agg = h.groupBy(*by).agg(
-        F.first("_n_rows").alias("n_rows"),
-        F.first("_n_vals").alias("_n_vals"),
-        F.sum(val * cnt).alias("_sum"),
-        F.max(at_lo).alias("_lo"),
-        F.max(at_hi).alias("_hi"),
-        F.sort_array(F.collect_list(F.when(real_modes, val))).alias("_modes"),
-    )
-    return _finish(agg, by)
-
-
-def summarize(
-    df: DataFrame,
-    by: list[str],
-    y: str,
-    distinct_on: str | None = None,
-    max_group_rows: int = MAX_GROUP_ROWS,
-    group_bound: int | None = None,
-) -> DataFrame:
+def summarize(df: DataFrame, by: list[str], y: str) -> DataFrame:
     """Total, mean, median and modes of ``y`` per group.
 
     total = sum of non-null y at two decimals (0 when there is none); mean
@@ -151,4 +90,4 @@ def summarize(
     text joined by ', ', or 'None' when there is no value or as many modes
     as rows (NULL rows counted).
     """
-    return summarize_histogram(value_histogram(df, by, y, distinct_on), by, y, max_group_rows, group_bound)
+    return summarize_histogram(value_histogram(df, by, y), by, y)

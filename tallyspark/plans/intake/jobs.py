@@ -8,13 +8,13 @@ are skipped before anything else, and only the first blocks of a sheet count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions import whole_number
 from tallyspark.operators.materialize import materialize
 from tallyspark.operators.ordered import CHUNK_ROWS, CountBefore, LastSeen, NextSeen, ordered_scan
-from tallyspark.operators.ranking import MAX_GROUP_ROWS, rank_within
+from tallyspark.operators.ranking import rank_within
 from tallyspark.operators.sheets import SHEET_KEY, SheetReader
 from tallyspark.operators.tidy import drop_subtotals, group_totals, percent_of
 from tallyspark.plans.layouts import (
@@ -47,6 +47,16 @@ def intake_sheet_rows(cells: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFra
     return rows.withColumn("count", whole_number(F.col("count")))
 
 
+def dated_rows(cells: DataFrame, marker: str = SUBTOTAL_MARKER, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Body rows without subtotals, with ``year``: the last fiscal-year label at or above each row."""
+    reader = intake_reader(cells, chunk_rows)
+    rows = drop_subtotals(reader.rows(), "fiscal_year", marker).withColumn("count", whole_number(F.col("count")))
+    # A subtotal row is skipped, so its label never becomes the carried year.
+    label = F.col("fiscal_year")
+    labels = reader.column_cells("fiscal_year").withColumn("fiscal_year", F.when(~label.contains(marker), label))
+    return ordered_scan(rows, SHEET_KEY, "row_idx", [LastSeen("fiscal_year", "year")], summary_source=labels)
+
+
 def intake_blocks(
     cells: DataFrame,
     sentinel: str = BLOCK_SENTINEL,
@@ -60,14 +70,7 @@ def intake_blocks(
     the row) and ``block_year`` (the year at the sentinel that ends the
     row's block; NULL for rows after the last sentinel).
     """
-    reader = intake_reader(cells, chunk_rows)
-    rows = drop_subtotals(reader.rows(), "fiscal_year", marker).withColumn("count", whole_number(F.col("count")))
-    year_cells = reader.column_cells("fiscal_year")
-    # A subtotal row is skipped, so its label never becomes the carried year.
-    year_cells = year_cells.withColumn(
-        "fiscal_year", F.when(~F.col("fiscal_year").contains(marker), F.col("fiscal_year"))
-    )
-    rows = ordered_scan(rows, SHEET_KEY, "row_idx", [LastSeen("fiscal_year", "year")], summary_source=year_cells)
+    rows = dated_rows(cells, marker, chunk_rows)
     rows = rows.withColumns(
         {
             "year": F.coalesce(F.col("year"), F.lit("")),
@@ -101,6 +104,27 @@ def drop_intake_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("src", "row_idx", "fiscal_year", "faculty", "count")
 
 
+def _year_before(year: Column) -> Column:
+    """'2023/24' for '2024/25'; NULL for any other text."""
+    start = F.regexp_extract(year, r"^(\d{4})/\d{2}$", 1).try_cast("int")
+    before = F.format_string("%04d/%02d", start - 1, F.pmod(start, F.lit(100)))
+    after = F.format_string("%04d/%02d", start, F.pmod(start + 1, F.lit(100)))
+    return F.when(year == after, before)
+
+
+def intake_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each faculty's new undergraduates per fiscal year beside those of the year before."""
+    rows = dated_rows(sheet_cells(spark, data_dir))
+    rows = rows.filter(F.col("year").isNotNull() & (F.col("faculty") != F.lit(BLOCK_SENTINEL)))
+    counts = materialize(rows.groupBy("src", "faculty", F.col("year").alias("fiscal_year")).agg(F.sum("count").alias("count")))
+    earlier = counts.select("src", "faculty", F.col("fiscal_year").alias("_before"), F.col("count").alias("previous"))
+    both = counts.withColumn("_before", _year_before(F.col("fiscal_year"))).join(earlier, ["src", "faculty", "_before"], "left")
+    both = both.withColumn("change", F.col("count") - F.col("previous"))
+    return both.select(
+        "src", "faculty", "fiscal_year", "count", "previous", "change", percent_of(F.col("change"), F.col("previous")).alias("change_pct")
+    )
+
+
 def select_period(spark: SparkSession, data_dir: str, period: str = INTAKE_PERIOD) -> DataFrame:
     """Intake rows whose carried-down fiscal year contains ``period`` (subtotals kept)."""
     reader = intake_reader(sheet_cells(spark, data_dir))
@@ -132,29 +156,16 @@ def first_blocks(spark: SparkSession, data_dir: str, n: int = INTAKE_BLOCKS) ->
     )
 
 
-def intake_row_bound(cells: DataFrame) -> int:
-    """Upper bound on the body rows of one intake sheet, from the cell positions."""
-    return intake_reader(cells).max_body_rows()
-
-
-def intake_distribution_rows(
-    cells: DataFrame, period: str = INTAKE_PERIOD, n_blocks: int = INTAKE_BLOCKS, max_group_rows: int = MAX_GROUP_ROWS
-) -> DataFrame:
+def intake_distribution_rows(cells: DataFrame, period: str = INTAKE_PERIOD, n_blocks: int = INTAKE_BLOCKS) -> DataFrame:
     """New undergraduates by faculty for one fiscal year, ranked by count within each workbook."""
-    return distribution_from_blocks(intake_blocks(cells), period, n_blocks, max_group_rows, intake_row_bound(cells))
+    return distribution_from_blocks(intake_blocks(cells), period, n_blocks)
 
 
-def distribution_from_blocks(
-    blocks: DataFrame,
-    period: str = INTAKE_PERIOD,
-    n_blocks: int = INTAKE_BLOCKS,
-    max_group_rows: int = MAX_GROUP_ROWS,
-    group_bound: int | None = None,
-) -> DataFrame:
+def distribution_from_blocks(blocks: DataFrame, period: str = INTAKE_PERIOD, n_blocks: int = INTAKE_BLOCKS) -> DataFrame:
     """``intake_distribution_rows`` from already computed ``intake_blocks``."""
     rows = first_block_rows(blocks, n_blocks).filter(F.col("block_year").contains(period))
     order = [F.col("count").asc_nulls_last(), F.col("faculty").asc_nulls_last(), F.col("row_idx").asc()]
-    ranked = rank_within(rows, ["src"], {"pos": order}, max_group_rows, group_bound)
+    ranked = rank_within(rows, ["src"], {"pos": order})
     return ranked.select("src", "row_idx", "faculty", "count", "pos")
 
 

@@ -40,6 +40,7 @@ INTAKE_BLOCKS = 10
 
 # Label text that marks subtotal and grand-total rows.
 SUBTOTAL_MARKER = "Total"
+GRAND_TOTAL = "Grand Total"
 
 # Units-enrolled reports: a 23-row table; cells 5, 11 and 17 hold the three
 # seasons; rows 0-20 are percentages by units taken, row 21 is not used and

@@ -18,16 +18,20 @@ from tallyspark.functions import (
     line_after,
     parse_number,
     parse_percent,
+    round2,
     slug,
     slug_label,
     trim_label,
 )
+from tallyspark.operators.materialize import materialize
+from tallyspark.operators.ranking import rank_within
 from tallyspark.operators.reports import (
     PAGE_KEY,
     anchored_rows,
     cell,
     distinct_pages,
     first_trigger_pages,
+    has_cell,
     page_tables,
     src_prefix,
     table_rows,
@@ -148,7 +152,7 @@ def slug_and_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcome_metric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per metric and label across reports: reports, values, mean and median."""
-    metrics = outcome_metrics(spark, data_dir)
+    metrics = materialize(outcome_metrics(spark, data_dir))
     counts = metrics.groupBy("view", "label").agg(
         F.count_distinct("src").alias("n_reports"), F.count("value").alias("n_values")
     )
@@ -210,3 +214,55 @@ def clean_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table row of every distinct report page, numbered within page and table."""
     return table_rows(distinct_pages(report_pages(spark, data_dir), ("tables",)))
+
+
+def compare_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per subject, mean graduate income, unemployment, satisfaction and regret over all reports, best paid first."""
+    metrics = outcome_metrics(spark, data_dir).filter(F.col("subject") != "")
+    view, label = F.col("view"), F.col("label")
+    measures = {
+        "median_income": (view == "income") & label.startswith("Median"),
+        "unemployed_pct": (view == "employment-rate") & (label == "Unemployed"),
+        "very_satisfied_pct": (view == "satisfaction") & (label == "Very Satisfied"),
+        "same_again_pct": (view == "regret") & (label == "Yes"),
+    }
+    subjects = metrics.groupBy("subject").agg(
+        F.count_distinct("src").alias("n_reports"),
+        *[round2(F.avg(F.when(rows, F.col("value")))).alias(name) for name, rows in measures.items()],
+    )
+    return rank_within(subjects, [], {"income_pos": [F.col("median_income").desc_nulls_last(), F.col("subject").asc()]})
+
+
+def audit_outcome_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every report and metric: the page that fired, whether its rows could be read, and where else the anchor stands.
+
+    ``status`` is 'no page', 'no anchor', 'short' (too few rows after the anchor), 'bad
+    value' (a value is no number) or 'ok'.
+    """
+    pages = distinct_pages(src_prefix(report_pages(spark, data_dir), OUTCOME_PREFIX))
+    specs = extract_specs(spark, data_dir)
+    # Every page meets the few specs once; both facts are then reduced per report and spec.
+    checks = pages.join(specs.select(*SPEC_COLUMNS)).select(
+        "src",
+        "view",
+        "page_idx",
+        F.coalesce(F.col("text").contains(F.col("trigger")), F.lit(False)).alias("fires"),
+        has_cell(F.col("tables"), F.col("anchor")).alias("anchored"),
+        anchored_rows(F.col("tables"), F.col("anchor"), F.col("skip"), F.col("n_rows")).isNotNull().alias("complete"),
+    )
+    fired = F.when(F.col("fires"), F.col("page_idx"))
+    found = checks.groupBy("src", "view").agg(
+        F.min(fired).alias("page_idx"),
+        F.min_by(F.struct("anchored", "complete"), fired).alias("_page"),
+        F.sort_array(F.collect_set(F.when(F.col("anchored"), F.col("page_idx")))).alias("_anchored"),
+    )
+    bad = outcome_metrics(spark, data_dir).groupBy("src", "view").agg(F.bool_or(F.col("value").isNull()).alias("_bad"))
+    status = (
+        F.when(F.col("page_idx").isNull(), "no page")
+        .when(~F.col("_page.anchored"), "no anchor")
+        .when(~F.col("_page.complete"), "short")
+        .when(F.col("_bad"), "bad value")
+        .otherwise("ok")
+    )
+    other = F.get(F.filter("_anchored", lambda p: ~p.eqNullSafe(F.col("page_idx"))), F.lit(0))
+    return found.join(bad, ["src", "view"], "left").select("src", "view", "page_idx", status.alias("status"), other.alias("other_page"))

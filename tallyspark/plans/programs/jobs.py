@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions import title_case, whole_number
 from tallyspark.operators.materialize import materialize
-from tallyspark.operators.ordered import CHUNK_ROWS, LastSeen, ordered_scan
-from tallyspark.operators.ranking import MAX_GROUP_ROWS, rank_within
+from tallyspark.operators.ordered import CHUNK_ROWS, CountBefore, LastSeen, ordered_scan
+from tallyspark.operators.ranking import rank_within
 from tallyspark.operators.sheets import SHEET_KEY, SheetReader
 from tallyspark.operators.stats import summarize
 from tallyspark.operators.tidy import (
@@ -21,12 +21,14 @@ from tallyspark.operators.tidy import (
     drop_empty_rows,
     drop_subtotals,
     fill_missing,
+    percent_of,
     row_total,
     share_within_group,
     split_measures,
 )
 from tallyspark.plans.layouts import (
     GENDER_MEASURES,
+    GRAND_TOTAL,
     PROGRAM_COLUMNS,
     PROGRAM_HEADER_ROW,
     PROGRAM_SHEET,
@@ -119,7 +121,7 @@ def program_component_percents(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("src", "row_idx", "total", *PCT_COLUMNS)
 
 
-def _ranked(df: DataFrame, label: str, max_group_rows: int, group_bound: int | None = None) -> DataFrame:
+def _ranked(df: DataFrame, label: str) -> DataFrame:
     """Ascending ranks of total, men and women within each workbook."""
     ties = [F.col(label).asc_nulls_last()]
     if "row_idx" in df.columns:
@@ -127,43 +129,30 @@ def _ranked(df: DataFrame, label: str, max_group_rows: int, group_bound: int | N
     orders = {
         f"{m}_pos": [F.col(m).asc_nulls_last(), *ties] for m in ("total", "men", "women")
     }
-    return rank_within(df, ["src"], orders, max_group_rows, group_bound)
+    return rank_within(df, ["src"], orders)
 
 
-def faculty_headcount_rows(
-    programs: DataFrame, max_group_rows: int = MAX_GROUP_ROWS, group_bound: int | None = None
-) -> DataFrame:
-    """Per workbook and faculty: summed counts, gender percentages and ranks.
-
-    ``group_bound`` bounds the rows of one workbook (see ``program_row_bound``).
-    """
+def faculty_headcount_rows(programs: DataFrame) -> DataFrame:
+    """Per workbook and faculty: summed counts, gender percentages and ranks."""
     sums = programs.groupBy("src", "faculty").agg(
         *[F.sum(c).alias(c) for c in ("total", *GENDER_MEASURES)]
     )
     sums = component_percents(sums, GENDER_MEASURES)
-    ranked = _ranked(sums, "faculty", max_group_rows, group_bound)
+    ranked = _ranked(sums, "faculty")
     return ranked.select(
         "src", "faculty", "total", *GENDER_MEASURES, *PCT_COLUMNS, "total_pos", "men_pos", "women_pos"
     )
 
 
-def program_row_bound(cells: DataFrame) -> int:
-    """Upper bound on the program rows of one workbook, from the cell positions."""
-    return program_reader(cells).max_body_rows()
-
-
 def faculty_headcounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Faculty headcounts of every workbook with percentages and ranks."""
-    cells = sheet_cells(spark, data_dir)
-    return faculty_headcount_rows(clean_program_rows(cells), group_bound=program_row_bound(cells))
+    return faculty_headcount_rows(clean_programs(spark, data_dir))
 
 
-def program_headcount_rows(
-    programs: DataFrame, max_group_rows: int = MAX_GROUP_ROWS, group_bound: int | None = None
-) -> DataFrame:
+def program_headcount_rows(programs: DataFrame) -> DataFrame:
     """Per program row: counts, gender percentages and ranks; names are not merged."""
     rows = component_percents(programs, GENDER_MEASURES)
-    ranked = _ranked(rows, "program", max_group_rows, group_bound)
+    ranked = _ranked(rows, "program")
     return ranked.select(
         "src", "row_idx", "program", "total", *GENDER_MEASURES, *PCT_COLUMNS, "total_pos", "men_pos", "women_pos"
     )
@@ -171,8 +160,7 @@ def program_headcount_rows(
 
 def program_headcounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Program headcounts of every workbook with percentages and ranks."""
-    cells = sheet_cells(spark, data_dir)
-    return program_headcount_rows(clean_program_rows(cells), group_bound=program_row_bound(cells))
+    return program_headcount_rows(clean_programs(spark, data_dir))
 
 
 def group_sum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,8 +195,51 @@ def title_case_programs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def program_summary_by_faculty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, mean, median and modes of program totals per workbook and faculty."""
-    cells = sheet_cells(spark, data_dir)
-    programs = clean_program_rows(cells).withColumn("y", F.col("total").cast("double"))
-    return summarize(programs, ["src", "faculty"], "y", group_bound=program_row_bound(cells)).select(
+    programs = clean_programs(spark, data_dir).withColumn("y", F.col("total").cast("double"))
+    return summarize(programs, ["src", "faculty"], "y").select(
         "src", "faculty", "n_rows", "total", "mean", "median", "modes"
     )
+
+
+def rank_programs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Programs by headcount over all workbooks, most popular first.
+
+    Labels that differ only in case or outer spaces name one program.
+    """
+    programs = clean_programs(spark, data_dir).withColumn("program", F.trim(F.lower("program")))
+    sums = programs.groupBy("program").agg(
+        *[F.sum(c).alias(c) for c in ("total", *GENDER_MEASURES)], F.count_distinct("src").alias("n_workbooks")
+    )
+    sums = sums.withColumn("women_pct", percent_of(F.col("women"), F.col("total")))
+    ranked = rank_within(sums, [], {"pos": [F.col("total").desc(), F.col("program").asc_nulls_last()]})
+    return ranked.select("program", "total", *GENDER_MEASURES, "women_pct", "n_workbooks", "pos")
+
+
+def check_sheet_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every printed subtotal and grand total beside the sum of the program rows it covers.
+
+    A subtotal covers the rows since the total row before it, a grand total the whole sheet.
+    """
+    rows = faculty_filled_rows(sheet_cells(spark, data_dir))
+    is_total = F.coalesce(F.col("faculty").contains(SUBTOTAL_MARKER), F.lit(False))
+    counted = F.col("faculty_filled").isNull() | ~F.col("faculty_filled").contains(SUBTOTAL_MARKER)
+    rows = materialize(rows.withColumns({"is_total": is_total, "counted": counted}))
+    rows = materialize(ordered_scan(rows, SHEET_KEY, "row_idx", [CountBefore("is_total", "section")]))
+
+    def sums(by: list[str], prefix: str) -> DataFrame:
+        return rows.filter("counted").groupBy(*by).agg(*[F.sum(m).alias(f"{prefix}_{m}") for m in GENDER_MEASURES])
+
+    totals = rows.filter("is_total").join(sums(["src", "section"], "part"), ["src", "section"], "left").join(sums(["src"], "all"), "src", "left")
+    grand = F.col("faculty") == F.lit(GRAND_TOTAL)
+    measures = [
+        F.struct(
+            F.lit(PROGRAM_COLUMNS[m]).alias("measure"),
+            F.col(m).alias("printed"),
+            F.coalesce(F.when(grand, F.col(f"all_{m}")).otherwise(F.col(f"part_{m}")), F.lit(0)).alias("counted"),
+        )
+        for m in GENDER_MEASURES
+    ]
+    long = totals.select("src", "row_idx", F.col("faculty").alias("label"), F.explode(F.array(*measures)).alias("_m"))
+    return long.select(
+        "src", "row_idx", "_m.measure", "label", "_m.printed", "_m.counted", (F.col("_m.printed") - F.col("_m.counted")).alias("diff")
+    )

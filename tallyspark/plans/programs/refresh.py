@@ -2,8 +2,7 @@
 
 A run compares each program workbook's modification time with the one
 stored in the target and replaces the rows of workbooks that are new or
-newer (``operators.upsert``: only the hash buckets holding them are
-rewritten); the rows of other workbooks stay as they are.
+newer (``operators.upsert``); the files of other workbooks stay as they are.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.operators.upsert import read_table, replace_keys
+from tallyspark.operators.upsert import read_keys, read_rows, replace_keys
 from tallyspark.plans.layouts import PROGRAM_SHEET
 from tallyspark.plans.programs.jobs import clean_program_rows
 from tallyspark.session import checkpoint_root, new_work_dir
@@ -20,13 +19,6 @@ from tallyspark.sources.tables import sheet_cells
 TARGET_COLUMNS = ["src", "row_idx", "faculty", "program", "men", "women", "not_reported", "total", "modified_at"]
 
 
-def _stored_versions(spark: SparkSession, target: str) -> DataFrame | None:
-    stored = read_table(spark, target)
-    if stored is None:
-        return None
-    return stored.groupBy("src").agg(F.max("modified_at").alias("_stored_at"))
-
-
 def refresh_programs(spark: SparkSession, cells: DataFrame, target: str) -> int:
     """Bring ``target`` up to date with ``cells``; returns the number of workbooks rewritten."""
     checkpoint_root(spark)
@@ -35,8 +27,9 @@ def refresh_programs(spark: SparkSession, cells: DataFrame, target: str) -> int:
         .groupBy("src")
         .agg(F.max("modified_at").alias("modified_at"))
     )
-    stored = _stored_versions(spark, target)
+    stored = read_keys(spark, target, "src")
     if stored is not None:
+        stored = stored.select("src", F.col("modified_at").alias("_stored_at"))
         versions = versions.join(stored, "src", "left").filter(
             F.col("_stored_at").isNull() | (F.col("modified_at") > F.col("_stored_at"))
         ).drop("_stored_at")
@@ -50,7 +43,7 @@ def refresh_programs(spark: SparkSession, cells: DataFrame, target: str) -> int:
 
 
 def read_programs(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*TARGET_COLUMNS)
+    return read_rows(spark, target, "src").select(*TARGET_COLUMNS)
 
 
 def incremental_program_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,14 +23,12 @@ from tallyspark.plans.intake.jobs import (
     growth_from_blocks,
     intake_blocks,
     intake_distribution_rows,
-    intake_row_bound,
 )
 from tallyspark.plans.outcomes.jobs import outcome_metric_rows
 from tallyspark.plans.programs.jobs import (
     clean_program_rows,
     faculty_headcount_rows,
     program_headcount_rows,
-    program_row_bound,
 )
 from tallyspark.plans.units.jobs import units_distribution_rows
 from tallyspark.plans.views.catalog import (
@@ -45,6 +43,8 @@ from tallyspark.plans.views.catalog import (
 from tallyspark.sources.tables import extract_specs, report_pages, sheet_cells
 
 BUILT_COLUMNS = ["category", "view", "src", "row_idx", "x", "y", "series", "unit", "details"]
+
+
 def _no_details() -> Column:
     return F.lit(None).cast("map<string,double>")
 
@@ -95,16 +95,15 @@ def built_view_rows(cells: DataFrame, pages: DataFrame, specs: DataFrame) -> Dat
     """Rows of every view built from workbook cells and report pages."""
     # Shared by the faculty and program views: computed once.
     programs = materialize(clean_program_rows(cells))
-    bound = program_row_bound(cells)
     parts = [
-        headcount_views(faculty_headcount_rows(programs, group_bound=bound), "faculty", "faculty"),
-        headcount_views(program_headcount_rows(programs, group_bound=bound), "programs", "program"),
+        headcount_views(faculty_headcount_rows(programs), "faculty", "faculty"),
+        headcount_views(program_headcount_rows(programs), "programs", "program"),
     ]
     ages = age_distribution_rows(cells)
     parts.append(_layout(ages, "age", "age-count", F.col("age"), F.col("count"), F.col("row_idx")))
     # Both intake views come from one block scan.
     blocks = materialize(intake_blocks(cells))
-    new = distribution_from_blocks(blocks, group_bound=intake_row_bound(cells))
+    new = distribution_from_blocks(blocks)
     parts.append(_layout(new, "new", "new-count", F.col("faculty"), F.col("count"), F.col("pos") - 1))
     growth = growth_from_blocks(blocks)
     parts.append(
@@ -134,44 +133,33 @@ def built_view_rows(cells: DataFrame, pages: DataFrame, specs: DataFrame) -> Dat
     return union_by_name(parts).select(*BUILT_COLUMNS)
 
 
-def outcome_view_catalog(spark: SparkSession, specs: DataFrame, rows: DataFrame) -> DataFrame:
-    """Catalog rows of the outcome views that some report yields."""
+def view_metadata(specs: DataFrame) -> DataFrame:
+    """Titles, axis names and page order of every view that a build can yield."""
+    spark = specs.sparkSession
     title, pos = next((t, p) for c, t, p in CATEGORIES if c == "outcomes")
     order = spark.createDataFrame(list(enumerate(OUTCOME_VIEWS)), "view_pos int, view string")
-    present = rows.filter(F.col("category") == F.lit("outcomes")).select("view").distinct()
     label = slug_label(F.col("view"))
-    return (
-        specs.join(present, "view", "left_semi")
-        .join(order, "view", "left")
-        .select(
-            F.lit("outcomes").alias("category"), F.lit(title).alias("category_title"), F.lit(pos).alias("category_pos"),
-            "view", F.coalesce(F.col("view_pos"), F.lit(len(OUTCOME_VIEWS))).alias("view_pos"),
-            label.alias("label"), F.concat(label, F.lit(OUTCOME_TITLE_SUFFIX)).alias("title"),
-            F.lit("grouped_bar").alias("kind"), F.lit(OUTCOME_X_NAME).alias("x_name"), "y_name", "series_name",
-            F.array().cast("array<string>").alias("detail_columns"),
-        )
+    outcomes = specs.join(order, "view", "left").select(
+        F.lit("outcomes").alias("category"), F.lit(title).alias("category_title"), F.lit(pos).alias("category_pos"),
+        "view", F.coalesce(F.col("view_pos"), F.lit(len(OUTCOME_VIEWS))).alias("view_pos"),
+        label.alias("label"), F.concat(label, F.lit(OUTCOME_TITLE_SUFFIX)).alias("title"),
+        F.lit("grouped_bar").alias("kind"), F.lit(OUTCOME_X_NAME).alias("x_name"), "y_name", "series_name",
+        F.array().cast("array<string>").alias("detail_columns"),
     )
+    return union_by_name([sheet_view_catalog(spark), outcomes]).select(*CATALOG_SCHEMA.fieldNames())
 
 
-def built_catalog(spark: SparkSession, specs: DataFrame, rows: DataFrame) -> DataFrame:
-    """Catalog of all built views with the build time."""
-    cat = union_by_name([sheet_view_catalog(spark), outcome_view_catalog(spark, specs, rows)])
-    built_at = datetime.now(timezone.utc)
-    return cat.select(*CATALOG_SCHEMA.fieldNames()).withColumn("built_at", F.lit(built_at))
+def built_catalog(specs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Metadata of the views in ``rows``, how many rows and source files each has, and the build time."""
+    sizes = rows.groupBy("category", "view").agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("src").alias("n_sources"))
+    return view_metadata(specs).join(sizes, ["category", "view"]).withColumn("built_at", F.lit(datetime.now(timezone.utc)))
 
 
-def build_all(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """All view rows and their catalog, from the workbook cells and report pages."""
+def build_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of all views in six categories with the metadata that each is shown with."""
     specs = extract_specs(spark, data_dir)
     rows = built_view_rows(sheet_cells(spark, data_dir), report_pages(spark, data_dir), specs)
-    return rows, built_catalog(spark, specs, rows)
-
-
-def build_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of all views in six categories with their catalog titles, kinds and order."""
-    rows, catalog = build_all(spark, data_dir)
-    meta = catalog.select("category", "view", "category_title", "category_pos", "view_pos", "title", "kind")
-    return rows.join(meta, ["category", "view"], "inner")
+    return rows.join(view_metadata(specs), ["category", "view"])
 
 
 def union_views(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions import keyword_match, round2
 from tallyspark.operators.materialize import materialize
-from tallyspark.operators.ranking import MAX_GROUP_ROWS, rank_within
-from tallyspark.operators.stats import summarize
+from tallyspark.operators.ranking import rank_within
+from tallyspark.operators.stats import summarize, summarize_histogram, value_histogram
 from tallyspark.operators.tidy import group_totals, percent_of
 from tallyspark.sources.tables import view_catalog, view_requests, view_rows
 
@@ -58,12 +58,13 @@ def keyword_search(spark: SparkSession, data_dir: str, keyword: str | None = SEA
 
 def stat_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total of y per stored view at two decimals."""
-    return view_stats(distinct_rows(view_rows(spark, data_dir))).select(*VIEW_KEY, "total")
+    rows = distinct_rows(view_rows(spark, data_dir))
+    return rows.groupBy(*VIEW_KEY).agg(round2(F.coalesce(F.sum("y"), F.lit(0.0))).alias("total"))
 
 
 def stat_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of non-null y per stored view at two decimals."""
-    return view_stats(distinct_rows(view_rows(spark, data_dir))).select(*VIEW_KEY, "mean")
+    return distinct_rows(view_rows(spark, data_dir)).groupBy(*VIEW_KEY).agg(round2(F.avg("y")).alias("mean"))
 
 
 def stat_median(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,11 +94,11 @@ def share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(*ROW_KEY, percent_of(F.col("y"), F.col("_view_total")).alias("percentage"))
 
 
-def sort_by_measure(spark: SparkSession, data_dir: str, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+def sort_by_measure(spark: SparkSession, data_dir: str) -> DataFrame:
     """1-based position of every stored row in its view sorted by y (nulls last), x, row_idx."""
     rows = distinct_rows(view_rows(spark, data_dir)).select(*ROW_KEY, "x", "y")
     order = [F.col("y").asc_nulls_last(), F.col("x").asc_nulls_last(), F.col("row_idx").asc()]
-    return rank_within(rows, VIEW_KEY, {"pos": order}, max_group_rows).select(*ROW_KEY, "pos")
+    return rank_within(rows, VIEW_KEY, {"pos": order}).select(*ROW_KEY, "pos")
 
 
 def round_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,17 +255,25 @@ def answer_requests(requests: DataFrame, rows: DataFrame, catalog: DataFrame) ->
     wanted = req.filter(F.col("_resolved").isNotNull()).select(
         "snapshot_id", "category", F.col("_resolved").alias("view"), "kind", "_kw"
     ).distinct()
-    matched = wanted.join(distinct_rows(rows), VIEW_KEY, "inner").filter(keyword_match(F.col("x"), F.col("_kw")))
-    stats = summarize(matched, [*VIEW_KEY, "kind", "_kw"], "y")
+    # Keywords meet each view's distinct labels, and only those that match meet its values.
+    values = distinct_rows(rows).groupBy(*VIEW_KEY, "x", "y").agg(F.count(F.lit(1)).alias("_n"))
+    values = materialize(values.join(wanted.select(*VIEW_KEY).distinct(), VIEW_KEY, "left_semi"))
+    labels = values.select(*VIEW_KEY, "x").distinct()
+    hits = wanted.join(labels, VIEW_KEY).filter(keyword_match(F.col("x"), F.col("_kw")))
+    hits = hits.select(*[F.col(c).alias(f"_h_{c}") for c in (*VIEW_KEY, "x")], "kind", "_kw")
+    same = [F.col(c).eqNullSafe(F.col(f"_h_{c}")) if c == "x" else F.col(c) == F.col(f"_h_{c}") for c in (*VIEW_KEY, "x")]
+    matched = values.join(hits, same)
     is_bar = F.col("kind") == F.lit(BAR_KIND)
+    pair = [*VIEW_KEY, "_kw"]
+    bars = summarize_histogram(value_histogram(matched.filter(is_bar), pair, "y", F.col("_n")), pair, "y")
+    series = matched.filter(~is_bar).groupBy(*pair).agg(F.sum("_n").alias("n_rows"))
     # Fresh names for the keys: the summary shares column lineage with the requests.
-    stats = stats.select(
+    stats = bars.unionByName(series, allowMissingColumns=True).select(
         F.col("snapshot_id").alias("_s_snapshot"),
         F.col("category").alias("_s_category"),
         F.col("view").alias("_s_view"),
         F.col("_kw").alias("_s_kw"),
-        "n_rows",
-        *[F.when(is_bar, F.col(c)).alias(c) for c in ("total", "mean", "median", "modes")],
+        *SUMMARY_COLUMNS,
     )
     cond = [
         F.col("snapshot_id") == F.col("_s_snapshot"),

@@ -3,9 +3,8 @@
 Every built view row comes from exactly one workbook or report (its
 ``src``), so views can be refreshed file by file.  The stored table keeps
 each file's version (workbook modification time or latest page arrival).  A
-run rebuilds the views of new or newer files only and replaces their rows,
-rewriting only the hash buckets of ``src`` that hold them
-(``operators.upsert``); the views of other files keep their rows.
+run rebuilds the views of new or newer files only and replaces their rows
+(``operators.upsert``); the views of other files keep theirs.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators.materialize import materialize
-from tallyspark.operators.upsert import read_table, replace_keys
+from tallyspark.operators.upsert import read_keys, read_rows, replace_keys
 from tallyspark.plans.views.build import BUILT_COLUMNS, built_view_rows
 from tallyspark.session import new_work_dir
 from tallyspark.sources.tables import extract_specs, report_pages, sheet_cells
@@ -32,9 +31,9 @@ def source_versions(cells: DataFrame, pages: DataFrame) -> DataFrame:
 def refresh_views(spark: SparkSession, cells: DataFrame, pages: DataFrame, specs: DataFrame, target: str) -> int:
     """Bring the stored views at ``target`` up to date; returns the number of files rebuilt."""
     versions = source_versions(cells, pages)
-    stored = read_table(spark, target)
+    stored = read_keys(spark, target, "src")
     if stored is not None:
-        stored = stored.groupBy("src").agg(F.max("source_version").alias("_stored"))
+        stored = stored.select("src", F.col("source_version").alias("_stored"))
         versions = versions.join(stored, "src", "left").filter(
             F.col("_stored").isNull() | (F.col("source_version") > F.col("_stored"))
         ).drop("_stored")
@@ -54,4 +53,4 @@ def incremental_view_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     cells, pages, specs = sheet_cells(spark, data_dir), report_pages(spark, data_dir), extract_specs(spark, data_dir)
     refresh_views(spark, cells, pages, specs, target)
     refresh_views(spark, cells, pages, specs, target)
-    return spark.read.parquet(target).select(*STORED_COLUMNS)
+    return read_rows(spark, target, "src").select(*STORED_COLUMNS)

@@ -1,81 +1,105 @@
-"""Snapshot storage of built views: one folder holding the rows and the catalog.
+"""Snapshot storage of built views: their rows and their catalog, always as a pair.
 
-Rows are stored as Parquet partitioned by (category, view), so serving one
-view reads only its folder; the catalog is stored beside them and written
-last, so a snapshot whose catalog is complete is complete as a whole.
-Parquet keeps NULLs, NaN values inside detail maps and text byte for byte.
+Each build goes to a new version folder.  Its rows are written first, as Parquet
+partitioned by (category, view) so that serving one view reads only its folder, and its
+catalog last; a version counts once its catalog is complete.  Readers take the newest such
+version, so a build that fails leaves the one before in use.  Parquet keeps NULLs, NaN
+values inside detail maps and text byte for byte.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyspark.functions import keyword_match
+from tallyspark.operators.tidy import group_totals, percent_of
+from tallyspark.operators.upsert import new_version
+from tallyspark.plans.views.build import BUILT_COLUMNS, built_catalog, built_view_rows
+from tallyspark.session import new_work_dir, work_root
+from tallyspark.sources.tables import extract_specs, report_pages, sheet_cells, view_catalog, view_rows
 
 ROWS = "rows"
 CATALOG = "catalog"
 PARTITION_COLUMNS = ["category", "view"]
 
 
-def write_snapshot(rows: DataFrame, catalog: DataFrame, path: str) -> None:
-    """Write rows and catalog as the snapshot at ``path``, replacing any earlier one."""
+def write_snapshot(rows: DataFrame, catalog: Callable[[DataFrame], DataFrame], path: str) -> None:
+    """Store ``rows`` and the catalog that ``catalog`` makes of the stored rows as the newest version at ``path``."""
+    version = f"{path}/{new_version()}"
     # Group rows by view so each view folder gets few files; skewed views are split.
-    rows.hint("rebalance", *PARTITION_COLUMNS).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(
-        f"{path}/{ROWS}"
-    )
-    catalog.write.mode("overwrite").parquet(f"{path}/{CATALOG}")
+    rows.hint("rebalance", *PARTITION_COLUMNS).write.partitionBy(*PARTITION_COLUMNS).parquet(f"{version}/{ROWS}")
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{version}/{ROWS}")
+    catalog(stored).write.parquet(f"{version}/{CATALOG}")
 
 
-def snapshot_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a complete snapshot is stored at ``path`` (its catalog was committed)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/{CATALOG}/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(marker))
+def newest_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest complete version at ``path``, or None."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/*/{CATALOG}/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return max((str(f.getPath().getParent().getParent().toString()) for f in found or []), default=None)
 
 
 def read_snapshot(spark: SparkSession, path: str, columns: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Rows and catalog of the snapshot at ``path``; rows in ``columns`` order when given."""
-    rows = spark.read.parquet(f"{path}/{ROWS}")
-    if columns:
-        rows = rows.select(*columns)
-    return rows, spark.read.parquet(f"{path}/{CATALOG}")
-
-
-def materialize(
-    spark: SparkSession,
-    path: str,
-    build: Callable[[], tuple[DataFrame, DataFrame]],
-    refresh: bool = False,
-    columns: list[str] | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Serve the stored snapshot, building and writing it first when forced or missing."""
-    if refresh or not snapshot_exists(spark, path):
-        rows, catalog = build()
-        write_snapshot(rows, catalog, path)
-    return read_snapshot(spark, path, columns)
+    """Rows and catalog of the newest version at ``path``; rows in ``columns`` order when given."""
+    version = newest_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no complete snapshot at {path}")
+    rows = spark.read.parquet(f"{version}/{ROWS}")
+    return rows.select(*columns) if columns else rows, spark.read.parquet(f"{version}/{CATALOG}")
 
 
 def snapshot_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored view rows and catalog as a fresh snapshot and read the rows back."""
-    from tallyspark.session import new_work_dir
-    from tallyspark.sources.tables import view_catalog, view_rows
-
     rows = view_rows(spark, data_dir)
     path = new_work_dir(spark, "snapshot")
-    write_snapshot(rows, view_catalog(spark, data_dir), path)
-    back = spark.read.schema(rows.schema).parquet(f"{path}/{ROWS}")
-    return back.select(*rows.columns)
+    write_snapshot(rows, lambda _: view_catalog(spark, data_dir), path)
+    return read_snapshot(spark, path, rows.columns)[0]
+
+
+def store_views(cells: DataFrame, pages: DataFrame, specs: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Build every view, store the views with their catalog at ``path`` and read both back."""
+    write_snapshot(built_view_rows(cells, pages, specs), lambda stored: built_catalog(specs, stored), path)
+    return read_snapshot(specs.sparkSession, path, BUILT_COLUMNS)
+
+
+def stored_views(spark: SparkSession, data_dir: str, path: str) -> tuple[DataFrame, DataFrame]:
+    """``store_views`` of the workbook cells and report pages in ``data_dir``."""
+    return store_views(sheet_cells(spark, data_dir), report_pages(spark, data_dir), extract_specs(spark, data_dir), path)
 
 
 def materialize_views(spark: SparkSession, data_dir: str, refresh: bool = False) -> DataFrame:
-    """Serve built views from a stored snapshot, building it first when forced or missing."""
-    from tallyspark.plans.views.build import BUILT_COLUMNS, build_all
-    from tallyspark.session import work_root
+    """Serve built views from a stored snapshot, building it first when forced or missing.
 
-    # One stored snapshot per input folder.
+    Later sessions find the snapshot too.  There is one for each input folder.
+    """
     key = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
     path = f"{work_root(spark)}/views-snapshot-{key}"
-    rows, _ = materialize(spark, path, lambda: build_all(spark, data_dir), refresh, BUILT_COLUMNS)
-    return rows
+    if refresh or newest_version(spark, path) is None:
+        return stored_views(spark, data_dir, path)[0]
+    return read_snapshot(spark, path, BUILT_COLUMNS)[0]
+
+
+def search_views(rows: DataFrame, catalog: DataFrame, keywords: Iterable[str]) -> DataFrame:
+    """For every keyword, the built view rows whose label contains it.
+
+    Rows of bar views get their percentage of the matched total of their view and source file.
+    """
+    asked = rows.withColumn("keyword", F.explode(F.array(*map(F.lit, keywords))))
+    hits = asked.filter(keyword_match(F.col("x"), F.col("keyword"))).join(catalog.select("category", "view", "kind"), ["category", "view"])
+    hits = group_totals(hits, ["keyword", "category", "view", "src"], "y", "_matched")
+    share = F.when(F.col("kind") == "bar", percent_of(F.col("y"), F.col("_matched")))
+    return hits.select("keyword", "category", "view", "src", "x", "y", "series", share.alias("percentage"))
+
+
+def query_built_views(spark: SparkSession, data_dir: str, keywords: Iterable[str] = ("SCIENCE", "2")) -> DataFrame:
+    """Build all views, store them and answer keyword searches from the stored views."""
+    return search_views(*stored_views(spark, data_dir, new_work_dir(spark, "views")), keywords)
+
+
+def catalog_built_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog of the views that a build yields, with the rows and source files of each."""
+    return stored_views(spark, data_dir, new_work_dir(spark, "views"))[1].drop("built_at")

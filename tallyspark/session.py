@@ -39,11 +39,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_root(spark: SparkSession) -> str:
-    """Folder for tables the jobs write: ``tallyspark.work.dir`` or under the checkpoint folder."""
+    """Folder for tables the jobs write: ``tallyspark.work.dir`` or under the configured checkpoint folder.
+
+    Both outlive the session, unlike the folder that Spark makes in the checkpoint folder
+    for each application.
+    """
     conf = spark.conf.get(WORK_CONF, None)
     if conf:
         return conf.rstrip("/")
-    return f"{checkpoint_root(spark).rstrip('/')}/tallyspark-work"
+    return f"{(spark.conf.get(CHECKPOINT_CONF, None) or checkpoint_root(spark)).rstrip('/')}/tallyspark-work"
+
+
+def path_exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether a file or folder matches ``pattern`` in whatever store it names."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:

@@ -3,18 +3,16 @@
 Every micro-batch merges its pages into a pages table and re-extracts the
 metrics of the reports it touches, replacing their earlier rows, so a page
 that lands late (and may change which page fires a trigger, or the
-subject) revises its report.  Both tables are stored in hash buckets of
-``src`` and updated with ``operators.upsert``: a batch rewrites only the
-buckets it touches, which also makes a retried batch idempotent.
+subject) revises its report.  Both tables are updated with
+``operators.upsert``, where a batch that is tried again replaces its first attempt.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyspark.operators.upsert import BUCKET, BUCKETS, bucket_of, read_table, replace_keys
+from tallyspark.operators.upsert import read_rows, replace_keys
 from tallyspark.plans.outcomes.jobs import outcome_metric_rows
 from tallyspark.session import checkpoint_root
 
@@ -23,23 +21,20 @@ PAGE_COLUMNS = ["src", "page_idx", "text", "tables", "ingested_at"]
 METRIC_COLUMNS = ["src", "view", "pos", "subject", "label", "value", "unit"]
 
 
-def process_pages(batch: DataFrame, specs: DataFrame, pages_path: str, results_path: str, buckets: int = BUCKETS) -> None:
+def process_pages(batch: DataFrame, specs: DataFrame, pages_path: str, results_path: str) -> None:
     """Merge one batch of pages and re-extract the metrics of the reports it touches."""
     spark = batch.sparkSession
     checkpoint_root(spark)
     new = batch.select(*PAGE_COLUMNS)
     reports = new.select("src").distinct()
-    old = read_table(spark, pages_path)
-    if old is not None:
-        # At most ``buckets`` values come back to the driver; they prune the read.
-        touched = [r[BUCKET] for r in reports.select(bucket_of(F.col("src"), buckets).alias(BUCKET)).distinct().collect()]
-        earlier = old.filter(F.col(BUCKET).isin(touched)).join(reports, "src", "left_semi").select(*PAGE_COLUMNS)
-        new = earlier.unionByName(new)
-    # Cut lineage: these pages replace the ones they were read from.
+    earlier = read_rows(spark, pages_path, "src", only=reports)
+    if earlier is not None:
+        new = earlier.select(*PAGE_COLUMNS).unionByName(new)
+    # Both tables below come from these pages: computed once.
     pages = new.dropDuplicates(PAGE_KEY).checkpoint(eager=True)
-    replace_keys(spark, pages_path, "src", reports, pages, buckets)
+    replace_keys(spark, pages_path, "src", reports, pages)
     metrics = outcome_metric_rows(pages, specs).select(*METRIC_COLUMNS)
-    replace_keys(spark, results_path, "src", reports, metrics, buckets)
+    replace_keys(spark, results_path, "src", reports, metrics)
 
 
 def stream_outcome_metrics(
@@ -55,4 +50,4 @@ def stream_outcome_metrics(
 
 
 def read_metrics(spark: SparkSession, results_path: str) -> DataFrame:
-    return spark.read.parquet(results_path).select(*METRIC_COLUMNS)
+    return read_rows(spark, results_path, "src").select(*METRIC_COLUMNS)

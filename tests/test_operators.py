@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import statistics
 
 import pytest
 from fixtures import INTAKE_HEADER, INTAKE_ROWS, PROGRAM_HEADER, PROGRAM_ROWS, sheet_cells
@@ -106,7 +107,7 @@ def test_rank_by_ranges_matches_window(spark):
              rnd.choice([None, "a", "b"])) for i in range(400)]
     df = spark.createDataFrame(data, "g string, row_idx long, y double, x string")
     order = [F.col("y").asc_nulls_last(), F.col("x").asc_nulls_last(), F.col("row_idx").asc()]
-    ranged = rank_within(df.repartition(7), ["g"], {"pos": order}, max_group_rows=0)
+    ranged = rank_within(df.repartition(7), ["g"], {"pos": order})
     windowed = df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
     assert sorted(map(tuple, ranged.select("g", "row_idx", "pos").collect())) == sorted(
         map(tuple, windowed.select("g", "row_idx", "pos").collect())
@@ -125,29 +126,29 @@ def test_rank_by_ranges_matches_window(spark):
         ([0.125, 0.125, 3.125], "0.12", 0.12, 3.38, 1.12),
     ],
 )
-@pytest.mark.parametrize("max_group_rows", [0, 1 << 20])
-def test_summary_examples(spark, values, modes, median, total, mean, max_group_rows):
+def test_summary_examples(spark, values, modes, median, total, mean):
     df = spark.createDataFrame([("v", float(v) if v is not None else None) for v in values], "g string, y double")
-    r = summarize(df, ["g"], "y", max_group_rows=max_group_rows).collect()[0]
+    r = summarize(df, ["g"], "y").collect()[0]
     assert (r.modes, r.median, r.total, r.mean, r.n_rows) == (modes, median, total, mean, len(values))
 
 
-def test_summary_paths_agree(spark):
+def test_summary_does_not_depend_on_partitions(spark):
     rnd = random.Random(11)
     # NULL group keys, a hot group and repeated values.
     data = [(rnd.choice([None, "hot", "hot", "hot", "a", "b"]), rnd.choice([None, 1.0, 2.0, 2.5, 7.0, float(i)]))
             for i in range(300)]
     df = spark.createDataFrame(data, "g string, y double")
-    windows = summarize(df, ["g"], "y").collect()
-    ranges = summarize(df.repartition(5), ["g"], "y", max_group_rows=0).collect()
-    assert sorted(map(tuple, windows), key=str) == sorted(map(tuple, ranges), key=str)
-
-
-def test_rank_with_known_bound_skips_check(spark):
-    df = spark.createDataFrame([("a", 1, 2.0), ("a", 2, 1.0), ("b", 3, 5.0)], "g string, row_idx long, y double")
-    order = [F.col("y").asc(), F.col("row_idx").asc()]
-    got = rank_within(df, ["g"], {"pos": order}, max_group_rows=10, group_bound=2).collect()
-    assert sorted((r.g, r.row_idx, r.pos) for r in got) == [("a", 1, 2), ("a", 2, 1), ("b", 3, 1)]
-    # A bound above the limit falls back to measuring; the answer does not change.
-    again = rank_within(df, ["g"], {"pos": order}, max_group_rows=1, group_bound=2).collect()
-    assert sorted((r.g, r.row_idx, r.pos) for r in again) == [("a", 1, 2), ("a", 2, 1), ("b", 3, 1)]
+    got = {r.g: r for r in summarize(df.repartition(5), ["g"], "y").collect()}
+    assert len(got) == 4
+    for group, r in got.items():
+        values = [y for g, y in data if g == group and y is not None]
+        assert (r.n_rows, r.n_values) == (sum(g == group for g, _ in data), len(values))
+        assert r.median == round(statistics.median(values) * 100) / 100
+        assert r.modes == ", ".join(f"{v:.2f}" for v in sorted(statistics.multimode(values)))
+
+
+def test_rank_over_all_rows(spark):
+    df = spark.createDataFrame([(i, (i * 37) % 101) for i in range(100)], "k long, y long").repartition(6)
+    got = {r.k: r.pos for r in rank_within(df, [], {"pos": [F.col("y").desc()]}).collect()}
+    order = sorted(range(100), key=lambda i: -((i * 37) % 101))
+    assert got == {k: i + 1 for i, k in enumerate(order)}

@@ -60,13 +60,12 @@ def test_large_sheet_matches_single_window(spark):
     assert n > 200_000
 
 
-def test_view_with_millions_of_values_uses_range_path(spark):
+def test_view_with_millions_of_values(spark):
     from compare import duckdb_rows
 
-    from tallyspark.operators.ranking import MAX_GROUP_ROWS
     from tallyspark.operators.stats import summarize
 
-    n = MAX_GROUP_ROWS + 100_000
+    n = 2_100_000
     # Made-up values: one hot view with n distinct values plus a few repeats, and a small view.
     hot = spark.range(n).select(F.lit("hot").alias("view"), (F.col("id") * 0.5).alias("y"))
     extra = spark.createDataFrame([("hot", 7.0), ("hot", 7.0), ("hot", None), ("small", 1.0), ("small", 1.0)], "view string, y double")
@@ -85,12 +84,12 @@ def test_view_with_millions_of_values_uses_range_path(spark):
     assert got["small"][4] == "1.00"
 
 
-def test_rank_of_a_hot_group_uses_range_path(spark):
+def test_rank_of_a_hot_group(spark):
     from compare import duckdb_rows
 
-    from tallyspark.operators.ranking import MAX_GROUP_ROWS, rank_within
+    from tallyspark.operators.ranking import rank_within
 
-    n = MAX_GROUP_ROWS + 100_000
+    n = 2_100_000
     # Made-up rows: one hot group with many ties on y, and a small group.
     hot = spark.range(n).select(F.lit("hot").alias("g"), F.col("id").alias("row_idx"), (F.col("id") % 1000).cast("double").alias("y"))
     small = spark.createDataFrame([("small", 1, 2.0), ("small", 2, None)], "g string, row_idx long, y double")
