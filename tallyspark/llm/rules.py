@@ -2,8 +2,10 @@
 
 The histograms of a text's character classes and common words are compared with those of
 each language by the Jensen-Shannon distance; the language references are sums over all
-documents that pass the base rules.  A text that is far from every language goes.  Short
-texts have noisy histograms, so below a number of words only the base rules count.
+documents that pass the base rules.  How far a text may be from a language is learned from the
+distances of that language's own texts of like length, for each histogram by itself, as short
+texts have noisier histograms.  A text that is too far from every language goes.  Below a
+number of words only the base rules count.
 
 Only DataFrame functions are used.
 """
@@ -31,8 +33,12 @@ LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 #: Texts with fewer words are not compared with the languages.
 LEAST_COMPARED = 50
-#: Mean Jensen-Shannon distance (0 to 1) from the nearest language that a text may have.
-MOST_DISTANCE = 0.4
+#: A text may be so many standard deviations farther from its language than the median text is.
+MOST_DEVIATIONS = 3.5
+#: The standard deviation counts as this share of the median at least.
+LEAST_DEVIATION = 0.25
+#: Lengths with fewer texts take the limits of the next shorter ones.
+LEAST_PEERS = 20
 _SPACES = " \t\n\x0b\f\r"
 
 
@@ -96,11 +102,37 @@ def js_distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(total(F.zip_with(p, q, lambda a, b: part(a, b) + part(b, a)), "double") / 2, F.lit(0.0)))
 
 
+def _length_band(n_words: Column) -> Column:
+    """Texts of one band differ in length by less than the square root of two."""
+    return F.floor(2 * F.log2(F.greatest(n_words, F.lit(1)))).cast("int")
+
+
+def _limit(quartiles: list[float]) -> float:
+    """The most distance allowed; quartiles give a spread that a few odd texts do not widen."""
+    low, middle, high = quartiles
+    return middle + MOST_DEVIATIONS * max((high - low) / 1.349, LEAST_DEVIATION * middle)
+
+
+def distance_limits(compared: DataFrame) -> dict[str, list[tuple[float, float]]]:
+    """For each language the most distance of both histograms, by length band.
+
+    ``compared`` has lang, band, and the distances ``classes`` and ``common`` of each text from its own language.
+    """
+    quartiles = [F.percentile_approx(c, [0.25, 0.5, 0.75]).alias(c) for c in ("classes", "common")]
+    limits: dict[str, list[tuple[float, float]]] = {}
+    for r in sorted(compared.groupBy("lang", "band").agg(F.count("*").alias("n"), *quartiles).collect(), key=lambda r: (r.lang, r.band)):
+        own = (_limit(r.classes), _limit(r.common))
+        known = limits.setdefault(r.lang, [own] * r.band)
+        known += [known[-1]] * (r.band - len(known))
+        known.append(own if r.n >= LEAST_PEERS else known[-1])
+    return limits
+
+
 def apply_rules(docs: DataFrame) -> DataFrame:
     """Counts, distance from the nearest language, and verdict for every document.
 
     Null text has no words.  Documents without ``lang`` are judged but do not add to a
-    reference; if there is no reference, only the base rules count.  Repeated rows give repeated
+    reference or limit; if there is no reference, only the base rules count.  Repeated rows give repeated
     results, and an empty table gives an empty result.
     """
     spark = docs.sparkSession
@@ -116,13 +148,25 @@ def apply_rules(docs: DataFrame) -> DataFrame:
         F.array(*(F.sum(F.col("common")[i]) for i in range(n_common))).alias("common"),
         F.sum("n_words").alias("n_words"),
     )
-    languages = sums.select(_shares(F.col("classes"), F.col("n_chars")).alias("classes"), _shares(F.col("common"), F.col("n_words")).alias("common")).collect()
-
-    own = counted.withColumns({"_classes": _shares(F.col("classes"), F.col("n_chars")), "_common": _shares(F.col("common"), F.col("n_words"))})
-    distances = [(js_distance(F.col("_classes"), F.lit(r.classes)) + js_distance(F.col("_common"), F.lit(r.common))) / 2 for r in languages]
-    distance = F.array_min(F.array(*distances)) if distances else F.lit(0.0)
-    judged = own.withColumn("distance", F.when(F.col("n_words") >= LEAST_COMPARED, distance))
-    return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= MOST_DISTANCE, F.lit(True)))
+    languages = sums.select("lang", _shares(F.col("classes"), F.col("n_chars")).alias("classes"), _shares(F.col("common"), F.col("n_words")).alias("common")).collect()
+    if not languages:
+        return counted.withColumns({"distance": F.lit(None).cast("double"), "kept": ~F.col("base_failed")})
+
+    own = counted.withColumns({"_classes": _shares(F.col("classes"), F.col("n_chars")), "_common": _shares(F.col("common"), F.col("n_words")), "_band": _length_band(F.col("n_words"))})
+    apart = [F.struct(js_distance(F.col("_classes"), F.lit(r.classes)).alias("classes"), js_distance(F.col("_common"), F.lit(r.common)).alias("common")) for r in languages]
+    own = own.withColumn("_apart", F.when(F.col("n_words") >= LEAST_COMPARED, F.array(*apart)))
+    from_own = F.coalesce(*(F.when(F.col("lang") == r.lang, F.col("_apart")[i]) for i, r in enumerate(languages)))
+    compared = own.filter(~F.col("base_failed") & F.col("_apart").isNotNull() & F.col("lang").isNotNull())
+    limits = distance_limits(compared.select("lang", F.col("_band").alias("band"), from_own.alias("own")).select("lang", "band", "own.*"))
+
+    def near(i: int, known: list[tuple[float, float]]) -> Column:
+        classes, common = (F.get(F.lit(list(most)), F.least("_band", F.lit(len(known) - 1))) for most in zip(*known, strict=True))
+        return (F.col("_apart")[i]["classes"] <= classes) & (F.col("_apart")[i]["common"] <= common)
+
+    close = [near(i, limits[r.lang]) for i, r in enumerate(languages) if r.lang in limits]
+    passes = F.coalesce(F.exists(F.array(*close), lambda c: c), F.lit(True)) if close else F.lit(True)
+    judged = own.withColumn("distance", F.array_min(F.transform("_apart", lambda d: (d["classes"] + d["common"]) / 2)))
+    return judged.withColumn("kept", ~F.col("base_failed") & passes)
 
 
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:

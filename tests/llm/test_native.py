@@ -46,6 +46,22 @@ def test_texts_far_from_every_language_go(spark):
     assert [r.doc_id for r in rules.apply_rules(docs).filter("not kept").collect()] == [20]
 
 
+def test_symbol_runs_and_texts_without_common_words_go(spark):
+    # All texts are made up for the test; a tenth of them is deliberately corrupted.
+    rng = random.Random(6)
+
+    def words(n, common):
+        own = ["the", "of", "and", "to", "in", "is", "that", "for"]
+        return [rng.choice(own) if rng.random() < common else "".join(rng.choice("abcdefghinorst") for _ in range(rng.randint(3, 9))) for _ in range(n)]
+
+    prose = [" ".join(words(rng.randint(130, 900), 0.35)).capitalize() + "." for _ in range(180)]
+    symbols = [" ".join(w + rng.choice("#$%&*") * 3 for w in words(rng.randint(130, 900), 0.35)) for _ in range(10)]
+    bare = [" ".join(words(rng.randint(130, 900), 0)) for _ in range(10)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate([*prose, *symbols, *bare])], "doc_id long, text string, lang string")
+    gone = {r.doc_id for r in rules.apply_rules(docs).filter("not kept").collect()}
+    assert gone >= set(range(180, 200)) and len(gone) <= 22
+
+
 def test_js_distance(spark):
     def plain(p, q):
         half = [(a + b) / 2 for a, b in zip(p, q)]
