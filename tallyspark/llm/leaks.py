@@ -2,9 +2,10 @@
 
 A *seed* is a hash of some words of a short window, chosen by a fixed mask; the words that
 the mask leaves out may differ.  Documents and items meet on equal seeds, each of which
-fixes an alignment.  All words of the item are then compared along these alignments.  An item
-has leaked if enough of its words stand in the document in matching places, next to another
-match.  So single words may be replaced, and a few added or left out.
+fixes an alignment.  All words of the item are then compared along alignments that lie close
+together.  An item has leaked if a passage of it, long enough to be no chance, stands in the
+document with few of its words replaced.  So a part of an item is found as well as the whole,
+and between two parts a few words may be added or left out.
 
 Only DataFrame functions are used.  Words are runs of letters and digits, in lower case.
 """
@@ -22,8 +23,12 @@ from tallyspark.sources.tables import read_table
 #: Places of a window that count, by mask; windows are SPAN words long.
 MASKS = ((0, 1, 3, 4, 7), (0, 2, 3, 5, 6))
 SPAN = 8
-#: Share of an item's words that must be found.
-SHARE = 0.8
+#: Words of the shortest passage that proves a leak; it starts and ends with equal words.
+PASSAGE = 13
+#: At most REPLACED of PASSAGE words may differ, and as large a share of longer passages.
+REPLACED = 3
+#: Alignments less than this many words apart are followed together.
+DRIFT = 4
 
 
 def word_codes(text: str) -> Column:
@@ -47,21 +52,51 @@ def _placed(rows: DataFrame, *keys: str) -> DataFrame:
     return found.select(*keys, "seed", (F.col("n") % F.col("windows")).alias("place"))
 
 
-def _share_found(item: Column, codes: Column, shifts: Column) -> Column:
-    """Share of the item's words found in ``codes`` at one of ``shifts``, beside another match."""
+def _equal_words(item: Column, codes: Column, shifts: Column) -> Column:
+    """For each word of the item, whether it stands in ``codes`` at one of ``shifts``."""
 
     def same(i: Column, shift: Column) -> Column:
         place = i + shift
-        return (i >= 0) & (place >= 0) & F.coalesce(F.get(item, F.greatest(i, F.lit(0))) == F.get(codes, F.greatest(place, F.lit(0))), F.lit(False))
+        return (place >= 0) & F.coalesce(F.get(item, i) == F.get(codes, F.greatest(place, F.lit(0))), F.lit(False))
 
-    def found(i: Column) -> Column:
-        return F.exists(shifts, lambda s: same(i, s) & (same(i - 1, s) | same(i + 1, s))).cast("long")
+    return F.transform(F.sequence(F.lit(0), F.size(item) - 1), lambda i: F.exists(shifts, lambda s: same(i, s)))
 
-    return total(F.transform(F.sequence(F.lit(0), F.size(item) - 1), found)) / F.size(item)
 
+def has_passage(equal: Column) -> Column:
+    """Whether some passage is long enough and has few enough words that are not ``equal``.
 
-def leaked_items(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
-    """doc_id, ``row`` (xxhash64 of doc_id and text), item_id and the share found, for every leak.
+    Equal words add to a sum and others take from it, so that a passage with just as many
+    replaced words as allowed adds nothing.  A passage qualifies if the sum after its end is not
+    below that before its start; ``low`` is the least sum before any start so far.
+    """
+    size = F.size(equal)
+    least = F.least(F.lit(PASSAGE), size - F.floor(size * REPLACED / PASSAGE).cast("int"))
+    start = F.array(F.struct(F.lit(0).alias("sum"), F.lit(2**31 - 1).alias("low")))
+
+    def follow(sums: Column, same: Column) -> Column:
+        last = F.element_at(sums, -1)
+        after = last["sum"] + F.when(same, REPLACED).otherwise(REPLACED - PASSAGE)
+        return F.concat(sums, F.array(F.struct(after.alias("sum"), F.when(same, F.least(last["low"], last["sum"])).otherwise(last["low"]).alias("low"))))
+
+    def ends(sums: Column) -> Column:
+        return F.exists(F.sequence(least, size), lambda end: F.get(equal, end - 1) & (F.get(sums, end)["sum"] >= F.get(sums, end - least + 1)["low"]))
+
+    return let(F.aggregate(equal, start, follow), ends)
+
+
+def _share_leaked(item: Column, codes: Column, groups: Column) -> Column:
+    """The largest share of the item's words found along one group of shifts that has a passage; null without any."""
+
+    def share(equal: Column) -> Column:
+        n = F.size(F.filter(equal, lambda same: same))
+        enough = n * PASSAGE >= F.least(F.lit(PASSAGE), F.size(equal) - F.floor(F.size(equal) * REPLACED / PASSAGE)) * (PASSAGE - REPLACED)
+        return F.when(enough, F.when(has_passage(equal), n / F.size(equal)))
+
+    return F.array_max(F.transform(groups, lambda shifts: let(_equal_words(item, codes, shifts), share)))
+
+
+def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """doc_id, ``row`` (xxhash64 of doc_id and text), item_id and the share of its words found, for every leak.
 
     Items of fewer than SPAN words are too short to prove a leak.  Null texts hold nothing and
     are held by nothing.  Items with equal words are looked up once and all returned; repeated
@@ -74,11 +109,14 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) ->
 
     wanted = materialize(_placed(items, "item").withColumnRenamed("place", "item_place"))
     hits = _placed(texts, "row").join(small_side(wanted), "seed")
-    shifts = hits.groupBy("row", "item").agg(F.collect_set(F.col("place") - F.col("item_place")).alias("shifts"))
-    aligned = materialize(shifts.join(items.select("item", "items", F.col("codes").alias("item_codes")), "item"))
-
-    found = texts.join(small_side(aligned), "row").withColumn("share", _share_found(F.col("item_codes"), F.col("codes"), F.col("shifts")))
-    return found.filter(F.col("share") >= share).select("doc_id", "row", F.explode("items").alias("item_id"), "share").distinct()
+    shift = F.col("place") - F.col("item_place")
+    # Each shift is in two groups, so any two less than DRIFT apart meet in one.
+    near = hits.select("row", "item", shift.alias("shift"), F.explode(F.array(F.floor(shift / DRIFT), F.floor(shift / DRIFT) - 1)).alias("near"))
+    groups = near.groupBy("row", "item", "near").agg(F.collect_set("shift").alias("shifts")).groupBy("row", "item").agg(F.collect_set("shifts").alias("groups"))
+    aligned = materialize(groups.join(items.select("item", "items", F.col("codes").alias("item_codes")), "item"))
+
+    found = texts.join(small_side(aligned), "row").withColumn("share", _share_leaked(F.col("item_codes"), F.col("codes"), F.col("groups")))
+    return found.filter(F.col("share").isNotNull()).select("doc_id", "row", F.explode("items").alias("item_id"), "share").distinct()
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

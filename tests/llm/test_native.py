@@ -73,6 +73,31 @@ def test_js_distance(spark):
     assert spark.range(1).select(let(F.lit(3), lambda x: x * x).alias("n")).first().n == 9
 
 
+def test_passages_of_items_are_leaks(spark):
+    rng = random.Random(8)
+    item = [f"w{i}" for i in range(59)]
+    around = [f"v{i}" for i in range(80)]
+    replaced = {k: f"x{k}" for k in rng.sample(range(59), 11)}
+    between = {k: f"x{k}" for k in (20, 22, 31)}
+    texts = [item[10:50], [replaced.get(k, w) for k, w in enumerate(item)], [between.get(k, item[k]) for k in range(15, 34)], item[30:42], item[::2], []]
+    docs = spark.createDataFrame([(i, " ".join(around[:40] + t + around[40:])) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: r.share for r in leaks.leaked_items(docs, benchmark).collect()}
+    assert {i: round(59 * share) for i, share in found.items()} == {0: 40, 1: 48, 2: 16}
+
+
+def test_passage_search_matches_plain_version(spark):
+    def plain(equal):
+        n = len(equal)
+        least = min(13, n - n * 3 // 13)
+        return any(equal[a] and equal[b - 1] and 13 * equal[a:b].count(False) <= 3 * (b - a) for a in range(n) for b in range(a + least, n + 1))
+
+    rng = random.Random(9)
+    rows = [([rng.random() < share for _ in range(rng.randint(8, 40))],) for share in (0.6, 0.7, 0.8, 0.9) for _ in range(60)]
+    for r in spark.createDataFrame(rows, "equal array<boolean>").select("equal", leaks.has_passage(F.col("equal")).alias("got")).collect():
+        assert r.got == plain(r.equal), r.equal
+
+
 def test_leaks_are_found_despite_replaced_words(spark):
     rng = random.Random(3)
 
@@ -91,7 +116,7 @@ def test_leaks_are_found_despite_replaced_words(spark):
         for kind, words in enumerate((item, near, longer, far, item[: len(item) // 2])):
             doc_id = 1000 + 10 * i + kind
             texts[doc_id] = rng.choice([" ", ", ", "\n"]).join(prose(rng.randint(0, 300)) + words + prose(rng.randint(0, 40))).upper()
-            if kind < 3:
+            if kind < 3 or kind == 4 and len(words) >= leaks.PASSAGE:
                 want.add((doc_id, i))
     docs = spark.createDataFrame([(*r, 0) for r in texts.items()] * 2, "doc_id long, text string, item int").repartition(3)
     rows = [(i, " ".join(w)) for i, w in items.items()] + [(99, " ".join(items[0])), (98, None), (97, "w1 w2")]
