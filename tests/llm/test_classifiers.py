@@ -32,6 +32,20 @@ def test_quality_and_toxicity_on_held_out_documents(spark, medium_dir, data_root
     assert accuracy(toxicity.document_toxicity(spark, folder), labels, "toxic") > 0.95
 
 
+def test_quality_depends_on_the_words(spark):
+    # Prose and spam are made up for the test; their words have the same letter shapes.
+    rng = random.Random(2)
+
+    def texts(letters, n):
+        own = ["".join(rng.choice(letters) for _ in range(5)) for _ in range(60)]
+        return [" ".join(rng.choice(own) for _ in range(60)).capitalize() + "." for _ in range(n)]
+
+    rows = [(i, t, i % 2) for i, t in enumerate(t for pair in zip(texts("abcdefghijklm", 150), texts("nopqrstuvwxyz", 150), strict=True) for t in pair)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    found = docs.select("doc_id", "quality", quality.quality_score(spark, quality.fit(docs, docs)).alias("score"), quality.held_out().alias("held_out"))
+    assert all((r.score > 0.5) == r.quality for r in found.filter("held_out").collect())
+
+
 def test_languages_of_held_out_documents(spark, medium_dir):
     found = language.document_languages(spark, medium_dir).filter("held_out").join(read_table(spark, medium_dir, "documents"), "doc_id")
     rows = found.filter("lang is not null").collect()
