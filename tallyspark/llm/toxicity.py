@@ -1,11 +1,11 @@
 """Toxicity scores from the nearest labelled documents by exact TF-IDF cosine.
 
-Terms are words and word stems (first letters, which catches compounds) that labelled toxic
-documents hold far more often than others do.  Their document frequencies are counted over
-all documents.  The labelled documents form an inverted index in blocks: for every term and
-block it knows the largest weight.  A query adds these up to a bound for each block, visits
-blocks from the highest bound down, and stops when no block left can beat its k-th best
-document.  So the nearest neighbours are exact, though most blocks are never opened.
+Terms are all words that labelled documents hold, and those word stems (first letters, which
+catches compounds) that toxic ones hold far more often than others do.  Document frequencies
+are counted over all documents.  As most words of a toxic text are harmless, the weight of a term also
+grows with the evidence that it tells the classes apart; no word is left out for a lack of it.
+The labelled documents form an inverted index; a query adds up the products of all its terms,
+so the nearest neighbours are exact.
 
 The neighbours vote with their cosine as weight; their ids and cosines are returned as
 evidence.  A text without any term gets the share of toxic documents among labelled ones
@@ -28,15 +28,13 @@ from tallyspark.llm.text import documents, map_arrow
 from tallyspark.session import new_work_dir
 from tallyspark.sources.tables import read_table
 
-#: Letters of the stems of a word, and terms at most.
+#: Letters of the stems of a word.
 STEMS = (4, 5, 6, 7)
-TERMS = 5000
-#: A term must tell the classes apart by this log-likelihood ratio: chance does not reach it in a million terms.
+#: A stem must tell the classes apart by this log-likelihood ratio: chance does not reach it in a million terms.
 EVIDENCE = 12
 #: ... and be so many times as frequent in toxic documents.
 PURITY = 10
 NEIGHBOURS = 15
-BLOCK = 64
 #: Texts scoring at least this are predicted to be toxic.
 THRESHOLD = 0.5
 _WORD = re.compile(r"[^\W\d_]{2,}")
@@ -51,8 +49,8 @@ def _terms(word: str) -> list[str]:
     return [word, *(word[:n] + "*" for n in STEMS if len(word) >= n)]
 
 
-def find_terms(texts: DataFrame, sizes: dict[int, int]) -> list[str]:
-    """The terms of labelled ``texts`` (text, label) that speak most for toxicity, at most TERMS."""
+def find_terms(texts: DataFrame, sizes: dict[int, int]) -> dict[str, float]:
+    """All words of labelled ``texts`` (text, label) and the stems that speak for toxicity, with their evidence."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
@@ -68,22 +66,30 @@ def find_terms(texts: DataFrame, sizes: dict[int, int]) -> list[str]:
     # Log-likelihood ratio of the split between the classes against a split by their sizes.
     total, n1, n0 = max(1, sum(sizes.values())), F.col("n1"), F.col("n0")
     expected = {c: (n1 + n0) * (sizes.get(c, 0) / total) for c in (0, 1)}
-    evidence = n1 * F.log(n1 / expected[1]) + F.when(n0 > 0, n0 * F.log(n0 / expected[0])).otherwise(0)
-    strong = by_class.filter("n1 > 0").withColumn("evidence", evidence).filter((F.col("evidence") >= EVIDENCE) & (n1 * sizes.get(0, 0) > PURITY * n0 * sizes.get(1, 0)))
-    return [r.term for r in strong.orderBy(F.desc("evidence"), "term").limit(TERMS).collect()]
+    evidence = sum(F.when(n > 0, n * F.log(n / expected[c])).otherwise(0.0) for c, n in ((1, n1), (0, n0)))
+    telling = (F.col("evidence") >= EVIDENCE) & (n1 * sizes.get(0, 0) > PURITY * n0 * sizes.get(1, 0))
+    kept = by_class.withColumn("evidence", F.greatest(evidence, F.lit(0.0))).filter(~F.col("term").endswith("*") | telling)
+    return dict(sorted((r.term, r.evidence) for r in kept.select("term", "evidence").collect()))
 
 
-def vectors(docs: DataFrame, terms: list[str]) -> DataFrame:
+def vectors(docs: DataFrame, terms: Iterable[str]) -> DataFrame:
     """doc_id, the numbers of the terms that a text holds, and how often it does."""
-    shared = docs.sparkSession.sparkContext.broadcast({t: i for i, t in enumerate(terms)})
+    numbers = {t: i for i, t in enumerate(terms)}
+    shared = docs.sparkSession.sparkContext.broadcast((numbers, {t[: STEMS[0]] for t in numbers if t.endswith("*")}))
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-        number = shared.value
-        starts = {t.rstrip("*")[: STEMS[0]] for t in number}
+        number, stems = shared.value
         found = []
         for text in batch["text"].to_pylist():
-            words = [w for w in _words(text) if w[: STEMS[0]] in starts]
-            found.append(Counter(number[t] for w in words for t in _terms(w) if t in number))
+            held: Counter = Counter()
+            for word, n in Counter(_words(text)).items():
+                if word in number:
+                    held[number[word]] += n
+                if word[: STEMS[0]] in stems:
+                    for term in _terms(word)[1:]:
+                        if term in number:
+                            held[number[term]] += n
+            found.append(held)
         own, counts = (pa.array([list(part) for part in parts], pa.list_(pa.int32())) for parts in (found, [f.values() for f in found]))
         return pa.RecordBatch.from_arrays([batch["doc_id"], own, counts], ["doc_id", "terms", "counts"])
 
@@ -91,27 +97,21 @@ def vectors(docs: DataFrame, terms: list[str]) -> DataFrame:
     return map_arrow(rows, step, _VECTORS)
 
 
-class BlockMaxIndex:
-    """Labelled TF-IDF vectors, searched exactly by falling block bounds."""
+class CosineIndex:
+    """Labelled TF-IDF vectors by term, searched exactly."""
 
     def __init__(self, rows: list[tuple[int, int, list[int], list[int]]], idf: np.ndarray, class_weights: dict[int, float], base: float) -> None:
-        """``rows``: doc_id, label, terms and counts of each labelled document."""
+        """``rows``: doc_id, label, terms and counts of each labelled document; ``idf``: weight of each term."""
         self.idf, self.base = idf, base
-        rows = sorted((r for r in rows if r[2]), key=lambda r: (sorted(r[2]), r[0]))  # like documents share blocks
+        rows = sorted((r for r in rows if r[2]), key=lambda r: r[0])
         self.ids = np.array([r[0] for r in rows], np.int64)
         self.labels = np.array([r[1] for r in rows], float)
         self.class_weights = np.array([class_weights[r[1]] for r in rows], float)
-        self.n_blocks = -(-len(rows) // BLOCK)
-        self.bounds = np.zeros((len(idf), self.n_blocks), np.float32)
-        postings: dict[tuple[int, int], list[tuple[int, float]]] = {}
-        for k, (_, _, terms, counts) in enumerate(rows):
-            for term, weight in zip(terms, self.weigh(terms, counts), strict=True):
-                postings.setdefault((term, k // BLOCK), []).append((k % BLOCK, weight))
-        self.postings = {}
-        for (term, block), own in postings.items():
-            at, weight = zip(*own, strict=True)
-            self.postings[term, block] = np.array(at), np.array(weight)
-            self.bounds[term, block] = max(weight) * (1 + 1e-6)
+        terms = np.concatenate([np.empty(0, np.int64), *(r[2] for r in rows)]).astype(np.int64)
+        order = np.argsort(terms, kind="stable")
+        self.places = np.repeat(np.arange(len(rows)), [len(r[2]) for r in rows])[order]
+        self.weights = np.concatenate([np.empty(0), *(self.weigh(r[2], r[3]) for r in rows)])[order]
+        self.starts = np.searchsorted(terms[order], np.arange(len(idf) + 1))
 
     def weigh(self, terms: list[int], counts: list[int]) -> np.ndarray:
         weight = (1 + np.log(counts)) * self.idf[terms]
@@ -119,21 +119,13 @@ class BlockMaxIndex:
 
     def nearest(self, terms: list[int], counts: list[int]) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the NEIGHBOURS most similar documents, without those that share no term."""
-        query = self.weigh(terms, counts)
-        bounds = query @ self.bounds[terms]
-        best, cosines = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(cosines) == NEIGHBOURS and bounds[block] < cosines[-1]:
-                break
-            scores = np.zeros(BLOCK)
-            for term, weight in zip(terms, query, strict=True):
-                if own := self.postings.get((term, block)):
-                    scores[own[0]] += weight * own[1]
-            hit = np.flatnonzero(scores)
-            best, cosines = np.append(best, hit + block * BLOCK), np.append(cosines, scores[hit])
-            order = np.lexsort((best, -cosines))[:NEIGHBOURS]
-            best, cosines = best[order], cosines[order]
-        return best, cosines
+        cosines, own = np.zeros(len(self.ids)), np.asarray(terms)
+        for weight, a, b in zip(self.weigh(terms, counts).tolist(), self.starts[own].tolist(), self.starts[own + 1].tolist(), strict=True):
+            cosines[self.places[a:b]] += weight * self.weights[a:b]
+        least = np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS] if len(cosines) > NEIGHBOURS else 0
+        best = np.flatnonzero((cosines >= least) & (cosines > 0))
+        best = best[np.lexsort((best, -cosines[best]))][:NEIGHBOURS]
+        return best, cosines[best]
 
     def score(self, terms: list[int], counts: list[int]) -> tuple[float, list[int], list[float]]:
         """Toxicity from 0 to 1, and the neighbours it rests on."""
@@ -165,12 +157,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     idf = np.full(len(terms), np.log(n_docs + 1.0) + 1)
     for r in found.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
         idf[r.term] = np.log((n_docs + 1) / (r["count"] + 1)) + 1
+    weight = idf * (1 + np.fromiter(terms.values(), float, len(terms)))
 
     own = chosen.select("doc_id", "label").join(vectors(chosen, terms), "doc_id")
     rows = [(r.doc_id, r.label, r.terms, r.counts) for r in own.collect()]
     weights = {c: sizes.get(c, 0) / max(1, sampled.get(c, 0)) for c in (0, 1)}
     bare = [sum(weights[c] for _, label, held, _ in rows if label == c and not held) for c in (0, 1)]
-    index = spark.sparkContext.broadcast(BlockMaxIndex(rows, idf, weights, bare[1] / max(1.0, sum(bare))))
+    index = spark.sparkContext.broadcast(CosineIndex(rows, weight, weights, bare[1] / max(1.0, sum(bare))))
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
         scores, ids, cosines = zip(*map(index.value.score, batch["terms"].to_pylist(), batch["counts"].to_pylist()), strict=True)

@@ -46,6 +46,17 @@ def test_quality_depends_on_the_words(spark):
     assert all((r.score > 0.5) == r.quality for r in found.filter("held_out").collect())
 
 
+def test_toxicity_rests_on_rare_words_too(spark):
+    # Texts and insults are made up for the test; each insult is in 16 texts only.
+    rng = random.Random(7)
+    plain = ["".join(rng.choice("abcdefghijklm") for _ in range(6)) for _ in range(300)]
+    rows = [(i, " ".join([*rng.choices(plain, k=12), *(["nopqrstuvw"[i // 2 % 10] * 5] * 2 if i % 2 else [])]), i % 2) for i in range(320)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = toxicity.score_toxicity(docs, docs).join(docs, "doc_id").filter(toxicity.held_out()).collect()
+    assert found and all(r.neighbours for r in found)
+    assert min(r.score for r in found if r.toxic) > max(r.score for r in found if not r.toxic)
+
+
 def test_languages_of_held_out_documents(spark, medium_dir):
     found = language.document_languages(spark, medium_dir).filter("held_out").join(read_table(spark, medium_dir, "documents"), "doc_id")
     rows = found.filter("lang is not null").collect()
@@ -65,7 +76,7 @@ def test_forward_pass_sums_all_segmentations():
         assert np.allclose(got, [math.log(plain("▁" + word, k)) for k in (0, 1)])
 
 
-def test_block_search_is_exact():
+def test_neighbour_search_is_exact():
     rng = random.Random(1)
     idf = np.array([rng.uniform(1, 9) for _ in range(40)])
 
@@ -73,10 +84,11 @@ def test_block_search_is_exact():
         terms = rng.sample(range(40), rng.randint(1, 6))
         return terms, [rng.randint(1, 4) for _ in terms]
 
-    index = toxicity.BlockMaxIndex([(i, i % 2, *vector()) for i in range(700)], idf, {0: 1.0, 1: 1.0}, 0.1)
+    rows = [(i, i % 2, *vector()) for i in range(700)]
+    index = toxicity.CosineIndex(rows, idf, {0: 1.0, 1: 1.0}, 0.1)
     dense = np.zeros((700, 40))
-    for (term, block), (at, weight) in index.postings.items():
-        dense[at + block * toxicity.BLOCK, term] = weight
+    for i, _, terms, counts in rows:
+        dense[i, terms] = index.weigh(terms, counts)
     for _ in range(50):
         terms, counts = vector()
         query = np.zeros(40)
