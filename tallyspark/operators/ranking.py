@@ -1,66 +1,69 @@
 """Positions of rows within a group under a total order, for groups of any size.
 
-A window over the group would put a whole group in one task.  Instead the rows are
-range-partitioned on (group, order) -- Spark samples the keys, so one hot group is
-spread over many tasks -- and the position becomes
+A window over the group would put a whole group in one task.  Instead each group is cut
+into ranges at *marks*: the sort keys of rows that a hash of the key picks, one in
+``RANGE_ROWS``.  The position of a row is then
 
-    rows of the same group in earlier range partitions + position inside this one.
+    rows of the group in earlier ranges + position inside this range.
 
-The range-partitioned rows are checkpointed first so that every later read sees the same
-partition assignment, even after a lost executor.
+Marks depend on the rows alone and not on where tasks run, so every reader of a range, also after a
+lost executor, sees the same rows in it, and the rows are never sorted as a whole.  A group
+of fewer rows has few marks or none, and is then one range.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tallyspark.session import checkpoint_root
+from tallyspark.operators.materialize import materialize
 
-_PART = "_range_part"
+#: Rows per range, on average.
+RANGE_ROWS = 1 << 17
 
+# How many sorted marks are at or below a key, found by halving.
+PLACE = """if(size({marks}) = 0, 0, aggregate(sequence(1, length(bin(size({marks})))), named_struct('low', 0, 'high', size({marks})), (s, i) ->
+    if(s.low >= s.high, s, if({marks}[(s.low + s.high) div 2] <= {key},
+        named_struct('low', int((s.low + s.high) div 2) + 1, 'high', s.high),
+        named_struct('low', s.low, 'high', int((s.low + s.high) div 2)))), s -> s.low))"""
 
-def rank_within(df: DataFrame, by: list[str], orders: dict[str, list[Column]]) -> DataFrame:
-    """Add one column per ``orders`` entry: the 1-based position of each row within ``by``
-    sorted by that order.
+# Every mark starts a range, so each range but the first has rows.
+_RANKS = """
+WITH keyed AS (SELECT *, {keys} FROM {{rows}}),
+marks AS (SELECT {by} {marks} FROM keyed {group}),
+placed AS (SELECT k.*, {places} FROM keyed k JOIN marks m ON {same}),
+counts AS (
+    SELECT {by} at.o, at.r, sum(count(*)) OVER (PARTITION BY {by} at.o ORDER BY at.r) - count(*) AS before
+    FROM (SELECT {by} explode(array({ranges})) AS at FROM placed) GROUP BY {by} at.o, at.r),
+earlier AS (SELECT {by} {earlier} FROM counts {group})
+SELECT {columns}, {positions} FROM placed k JOIN earlier m ON {same}"""
 
-    Every order must be a total order inside each group (end it with a unique column) so
-    that positions are deterministic.  A NULL group key is a group of its own; with an empty
-    ``by`` all rows are one group.
-    """
-    for out, order in orders.items():
-        df = running_total_by_ranges(df, by, order, F.lit(1), "_running")
-        df = df.withColumn(out, F.col("_running").cast("int")).drop("_running")
-    return df
 
+def rank_within(df: DataFrame, by: list[str], orders: dict[str, list[str]], range_rows: int = RANGE_ROWS) -> DataFrame:
+    """Add one column per ``orders`` entry: the 1-based position of each row within ``by`` in that order.
 
-def running_total_by_ranges(df: DataFrame, by: list[str], order: list[Column], weight: Column, out: str) -> DataFrame:
-    """Inclusive running total of ``weight`` within ``by`` in ``order``, without
-    putting a group in one task: range-partition on (group, order), total
-    each (group, range partition) piece, and add the totals of the same
-    group's earlier pieces.  Group keys may be NULL.
+    An order lists SQL expressions, compared in ascending order with nulls last; negate a number for descending
+    order.  It must be total inside each group (end it with a unique column).  A NULL group key is a group of
+    its own; with an empty ``by`` all rows are one group.
     """
-    checkpoint_root(df.sparkSession)
-    sort_keys = [F.col(c).asc() for c in by] + list(order)
-    ranged = (
-        df.withColumn("_w", weight)
-        .repartitionByRange(*sort_keys)
-        .withColumn(_PART, F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    # Running total inside the (group, range partition) piece; a piece never
-    # exceeds one range partition.
-    local_w = Window.partitionBy(*by, _PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.withColumn("_local", F.sum("_w").over(local_w))
-    # Weight of the same group in earlier range partitions.
-    pieces = ranged.groupBy(*by, _PART).agg(F.sum("_w").alias("_piece"))
-    earlier = Window.partitionBy(*by).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = pieces.select(
-        *[F.col(c).alias(f"_o_{c}") for c in by],
-        F.col(_PART).alias("_o_part"),
-        F.coalesce(F.sum("_piece").over(earlier), F.lit(0)).alias("_offset"),
+
+    def each(text: str) -> str:
+        return ", ".join(text.format(i=i, name=name) for i, name in enumerate(orders))
+
+    keys = [", ".join(f"isnull({c}), {c}" for c in order) for order in orders.values()]
+    query = _RANKS.format(
+        keys=", ".join(f"struct({key}) AS _key{i}" for i, key in enumerate(keys)),
+        by="".join(f"`{c}`, " for c in by),
+        group="GROUP BY " + ", ".join(f"`{c}`" for c in by) if by else "",
+        same=" AND ".join(f"k.`{c}` <=> m.`{c}`" for c in by) or "true",
+        marks=each(f"sort_array(collect_set(if(pmod(xxhash64(_key{{i}}), {range_rows}) = 0, _key{{i}}, NULL))) AS _marks{{i}}"),
+        places=", ".join(PLACE.format(marks=f"m._marks{i}", key=f"k._key{i}") + f" AS _range{i}" for i in range(len(orders))),
+        ranges=each("struct({i} AS o, _range{i} AS r)"),
+        earlier=each("map_from_entries(collect_list(if(o = {i}, struct(r, before), NULL))) AS _before{i}"),
+        columns=", ".join(f"k.`{c}`" for c in df.columns),
+        positions=each(
+            "int(m._before{i}[k._range{i}] + row_number() OVER (PARTITION BY "
+            + "".join(f"k.`{c}`, " for c in by)
+            + "k._range{i} ORDER BY k._key{i})) AS `{name}`"
+        ),
     )
-    cond = [local[c].eqNullSafe(offsets[f"_o_{c}"]) for c in by] + [local[_PART] == offsets["_o_part"]]
-    joined = local.join(offsets, cond, "left")
-    total = F.coalesce(F.col("_local"), F.lit(0)) + F.coalesce(F.col("_offset"), F.lit(0))
-    return joined.withColumn(out, total).drop("_local", "_offset", "_w", _PART, "_o_part", *[f"_o_{c}" for c in by])
+    return df.sparkSession.sql(query, rows=materialize(df))

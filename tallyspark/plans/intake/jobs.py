@@ -164,7 +164,7 @@ def intake_distribution_rows(cells: DataFrame, period: str = INTAKE_PERIOD, n_bl
 def distribution_from_blocks(blocks: DataFrame, period: str = INTAKE_PERIOD, n_blocks: int = INTAKE_BLOCKS) -> DataFrame:
     """``intake_distribution_rows`` from already computed ``intake_blocks``."""
     rows = first_block_rows(blocks, n_blocks).filter(F.col("block_year").contains(period))
-    order = [F.col("count").asc_nulls_last(), F.col("faculty").asc_nulls_last(), F.col("row_idx").asc()]
+    order = ["count", "faculty", "row_idx"]
     ranked = rank_within(rows, ["src"], {"pos": order})
     return ranked.select("src", "row_idx", "faculty", "count", "pos")
 

@@ -230,7 +230,7 @@ def compare_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("src").alias("n_reports"),
         *[round2(F.avg(F.when(rows, F.col("value")))).alias(name) for name, rows in measures.items()],
     )
-    return rank_within(subjects, [], {"income_pos": [F.col("median_income").desc_nulls_last(), F.col("subject").asc()]})
+    return rank_within(subjects, [], {"income_pos": ["-median_income", "subject"]})
 
 
 def audit_outcome_reports(spark: SparkSession, data_dir: str) -> DataFrame:

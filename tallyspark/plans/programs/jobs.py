@@ -123,13 +123,10 @@ def program_component_percents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ranked(df: DataFrame, label: str) -> DataFrame:
     """Ascending ranks of total, men and women within each workbook."""
-    ties = [F.col(label).asc_nulls_last()]
+    ties = [label]
     if "row_idx" in df.columns:
-        ties.append(F.col("row_idx").asc())
-    orders = {
-        f"{m}_pos": [F.col(m).asc_nulls_last(), *ties] for m in ("total", "men", "women")
-    }
-    return rank_within(df, ["src"], orders)
+        ties.append("row_idx")
+    return rank_within(df, ["src"], {f"{m}_pos": [m, *ties] for m in ("total", "men", "women")})
 
 
 def faculty_headcount_rows(programs: DataFrame) -> DataFrame:
@@ -211,7 +208,7 @@ def rank_programs(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.sum(c).alias(c) for c in ("total", *GENDER_MEASURES)], F.count_distinct("src").alias("n_workbooks")
     )
     sums = sums.withColumn("women_pct", percent_of(F.col("women"), F.col("total")))
-    ranked = rank_within(sums, [], {"pos": [F.col("total").desc(), F.col("program").asc_nulls_last()]})
+    ranked = rank_within(sums, [], {"pos": ["-total", "program"]})
     return ranked.select("program", "total", *GENDER_MEASURES, "women_pct", "n_workbooks", "pos")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions import keyword_match, round2
 from tallyspark.operators.materialize import materialize
 from tallyspark.operators.ranking import rank_within
-from tallyspark.operators.stats import summarize, summarize_histogram, value_histogram
+from tallyspark.operators.stats import modes_within, summarize, summarize_histogram, value_histogram
 from tallyspark.operators.tidy import group_totals, percent_of
 from tallyspark.sources.tables import view_catalog, view_requests, view_rows
 
@@ -74,7 +74,7 @@ def stat_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stat_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most frequent y values per stored view as two-decimal text, or 'None'."""
-    return view_stats(distinct_rows(view_rows(spark, data_dir))).select(*VIEW_KEY, "modes")
+    return modes_within(distinct_rows(view_rows(spark, data_dir)), VIEW_KEY, "y")
 
 
 def bar_views(catalog: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_by_measure(spark: SparkSession, data_dir: str) -> DataFrame:
     """1-based position of every stored row in its view sorted by y (nulls last), x, row_idx."""
     rows = distinct_rows(view_rows(spark, data_dir)).select(*ROW_KEY, "x", "y")
-    order = [F.col("y").asc_nulls_last(), F.col("x").asc_nulls_last(), F.col("row_idx").asc()]
+    order = ["y", "x", "row_idx"]
     return rank_within(rows, VIEW_KEY, {"pos": order}).select(*ROW_KEY, "pos")
 
 

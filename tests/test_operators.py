@@ -100,14 +100,16 @@ def test_ordered_scan_matches_brute_force(spark, chunk_rows):
     assert got == want
 
 
-def test_rank_by_ranges_matches_window(spark):
+@pytest.mark.parametrize("range_rows", [1, 7, 1 << 17])
+def test_rank_by_ranges_matches_window(spark, range_rows):
     rnd = random.Random(3)
     # One hot group holds most rows; ties on y are broken by x then row_idx.
     data = [("hot" if rnd.random() < 0.7 else f"g{rnd.randint(0, 5)}", i, rnd.choice([None, 1.0, 2.0, 3.0]),
              rnd.choice([None, "a", "b"])) for i in range(400)]
     df = spark.createDataFrame(data, "g string, row_idx long, y double, x string")
     order = [F.col("y").asc_nulls_last(), F.col("x").asc_nulls_last(), F.col("row_idx").asc()]
-    ranged = rank_within(df.repartition(7), ["g"], {"pos": order})
+    plain = {"pos": ["y", "x", "row_idx"]}
+    ranged = rank_within(df.repartition(7), ["g"], plain, range_rows=range_rows)
     windowed = df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
     assert sorted(map(tuple, ranged.select("g", "row_idx", "pos").collect())) == sorted(
         map(tuple, windowed.select("g", "row_idx", "pos").collect())
@@ -132,13 +134,14 @@ def test_summary_examples(spark, values, modes, median, total, mean):
     assert (r.modes, r.median, r.total, r.mean, r.n_rows) == (modes, median, total, mean, len(values))
 
 
-def test_summary_does_not_depend_on_partitions(spark):
+@pytest.mark.parametrize("range_rows", [1, 3, 1 << 17])
+def test_summary_does_not_depend_on_partitions(spark, range_rows):
     rnd = random.Random(11)
     # NULL group keys, a hot group and repeated values.
     data = [(rnd.choice([None, "hot", "hot", "hot", "a", "b"]), rnd.choice([None, 1.0, 2.0, 2.5, 7.0, float(i)]))
             for i in range(300)]
     df = spark.createDataFrame(data, "g string, y double")
-    got = {r.g: r for r in summarize(df.repartition(5), ["g"], "y").collect()}
+    got = {r.g: r for r in summarize(df.repartition(5), ["g"], "y", range_rows).collect()}
     assert len(got) == 4
     for group, r in got.items():
         values = [y for g, y in data if g == group and y is not None]
@@ -149,6 +152,6 @@ def test_summary_does_not_depend_on_partitions(spark):
 
 def test_rank_over_all_rows(spark):
     df = spark.createDataFrame([(i, (i * 37) % 101) for i in range(100)], "k long, y long").repartition(6)
-    got = {r.k: r.pos for r in rank_within(df, [], {"pos": [F.col("y").desc()]}).collect()}
+    got = {r.k: r.pos for r in rank_within(df, [], {"pos": ["-y"]}, range_rows=9).collect()}
     order = sorted(range(100), key=lambda i: -((i * 37) % 101))
     assert got == {k: i + 1 for i, k in enumerate(order)}

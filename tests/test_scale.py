@@ -96,7 +96,7 @@ def test_rank_of_a_hot_group(spark):
     folder = tempfile.mkdtemp(prefix="run-bigrank-")
     hot.unionByName(small).repartition(8).write.parquet(f"{folder}/view_rows.parquet")
     rows = spark.read.parquet(f"{folder}/view_rows.parquet")
-    order = [F.col("y").asc_nulls_last(), F.col("row_idx").asc()]
+    order = ["y", "row_idx"]
     ranked = rank_within(rows, ["g"], {"pos": order})
     got = {
         r.g: (r.n, r.lo, r.hi, r.check)
