@@ -29,6 +29,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Byte b is written as the letter with this code plus b: none of them is white space.
 _FIRST_LETTER = 0x4E00
 _LETTERS = {b: _FIRST_LETTER + b for b in range(256)}
+#: Bytes of pieces and ids that a worker remembers.
+CACHE_BYTES = 32 << 20
 _CODECS: dict[str, ByteBpe] = {}
 
 
@@ -67,7 +69,7 @@ class ByteBpe:
         self.ranks = ranks
         self.split = regex.compile(SPLIT_PATTERN)
         self.model = sentencepiece.SentencePieceProcessor(model_proto=serialised_model(self.pieces))
-        self.cache = PieceCache(self._encode, np.uint16 if len(ranks) <= 2**16 else np.uint32)
+        self.cache = PieceCache(self._encode, np.uint16 if len(ranks) <= 2**16 else np.uint32, CACHE_BYTES)
         self.decimals = [str(i).encode() for i in range(len(ranks))]
 
     def _encode(self, texts: list[str]) -> list[list[int]]:

@@ -16,12 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm.arrays import let, numbered, small_side, total
-from tallyspark.llm.text import documents
+from tallyspark.llm.text import documents, unused_name
 from tallyspark.operators.materialize import materialize
 from tallyspark.sources.tables import read_table
 
 #: Places of a window that count, by mask; windows are SPAN words long.
-MASKS = ((0, 1, 3, 4, 7), (0, 2, 3, 5, 6))
+MASKS = ((0, 1, 3, 4, 7), (0, 2, 3, 5, 6), (0, 1, 5, 6, 7))
 SPAN = 8
 #: Words of the shortest passage that proves a leak; it starts and ends with equal words.
 PASSAGE = 13
@@ -122,8 +122,9 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def remove_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item; all columns stay as they are."""
     key = F.xxhash64(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")))
-    leaks = materialize(leaked_items(docs, benchmark).select(F.col("row").alias("_row")).distinct())
-    return docs.withColumn("_row", key).join(small_side(leaks), "_row", "left_anti").select(*docs.columns)
+    row = unused_name(docs, "_row")
+    leaks = materialize(leaked_items(docs, benchmark).select(F.col("row").alias(row)).distinct())
+    return docs.withColumn(row, key).join(small_side(leaks), row, "left_anti").select(*docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -167,7 +167,7 @@ def quality_score(spark: SparkSession, model: QualityModel, text: str = "text")
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the texts that score below THRESHOLD; all columns stay as they are."""
     score = quality_score(docs.sparkSession, fit(docs, labels))
-    return docs.withColumn("_score", score).filter(F.col("_score") >= THRESHOLD).select(*docs.columns)
+    return docs.filter(score >= THRESHOLD)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

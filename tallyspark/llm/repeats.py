@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.text import documents, map_arrow, utf8, word_hashes
+from tallyspark.llm.text import documents, map_arrow, utf8, word_hashes, unused_name
 from tallyspark.session import new_work_dir
 
 #: Words of an anchor.
@@ -171,16 +171,17 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     ``n_chars`` column is brought up to date; all other columns stay.
     """
     key = F.xxhash64(F.col("doc_id").cast("long"), utf8())
-    found = repeated_runs(docs, length).withColumnRenamed("row", "_row").withColumnRenamed("runs", "_runs")
-    joined = docs.withColumn("_row", key).join(found, "_row", "left")
+    row, runs, rest = (unused_name(docs, name) for name in ("_row", "_runs", "_rest"))
+    found = repeated_runs(docs, length).withColumnRenamed("row", row).withColumnRenamed("runs", runs)
+    joined = docs.withColumn(row, key).join(found, row, "left")
 
     @F.udf("string", useArrow=True)
     def cut(text: str | None, runs: list | None) -> str | None:
         return None if runs is None else without_repeats(text.encode(), runs, length).decode()
 
-    repeated = F.col("_runs").isNotNull()
-    texts = joined.withColumn("_cut", cut(F.when(repeated, F.col("text")), "_runs"))
-    left = texts.filter(~repeated | (F.col("_cut") != "")).withColumn("text", F.when(repeated, F.col("_cut")).otherwise(F.col("text")))
+    repeated = F.col(runs).isNotNull()
+    texts = joined.withColumn(rest, cut(F.when(repeated, F.col("text")), runs))
+    left = texts.filter(~repeated | (F.col(rest) != "")).withColumn("text", F.when(repeated, F.col(rest)).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
         left = left.withColumn("n_chars", F.when(repeated, F.length("text").cast(kind)).otherwise(F.col("n_chars")))

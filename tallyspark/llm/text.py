@@ -30,6 +30,14 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until it differs from every column of ``df``."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def utf8(column: str = "text") -> Column:
     """The column's UTF-8 bytes; null text counts as empty."""
     return F.coalesce(F.col(column), F.lit("")).cast("binary")
@@ -77,11 +85,14 @@ class PieceCache:
 
     ``encode(texts)`` returns the ids of each text.  New pieces go to it as one
     text with tabs between them, since a call costs more than a piece.  The
-    cache starts afresh when it holds ``most`` pieces.
+    cache starts afresh when it takes ``most`` bytes.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], dtype: type = np.uint16, most: int = 1_000_000) -> None:
-        self.encode, self.most = encode, most
+    #: What Python needs for a piece besides its letters and ids.
+    PER_PIECE = 170
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], dtype: type = np.uint16, most: int = 160 << 20) -> None:
+        self.encode, self.most, self.bytes = encode, most, 0
         self.dtype = np.dtype(dtype)
         (self.tab,), (line_feed,), *marks = encode(["\t", "\n", ".", ","])
         self.marks = {mark: self.dtype.type(i).tobytes() for mark, (i,) in zip(".,", marks, strict=True)}
@@ -92,8 +103,8 @@ class PieceCache:
         (ids,) = self.encode([text])
         return np.asarray(ids, np.int64).astype(self.dtype).tobytes()
 
-    def _learn(self, pieces: Iterable[str]) -> None:
-        plain, stops = [], []
+    def _learn(self, pieces: set[str]) -> None:
+        before, plain, stops = len(self.known), [], []
         for piece in pieces:
             if _SPACE.search(piece, 1):
                 self.known[piece] = self._one(piece if piece[0] == "\n" else " " + piece)
@@ -111,6 +122,7 @@ class PieceCache:
                 start = end + size
         for piece in stops:
             self.known[piece] = self.known[piece[:-1]] + self.marks[piece[-1]]
+        self.bytes += (len(self.known) - before) * self.PER_PIECE + 2 * sum(map(len, pieces))
 
     def ids(self, text: str) -> bytes:
         """The ids of ``text`` as consecutive unsigned integers."""
@@ -127,11 +139,9 @@ class PieceCache:
                 heads[i] = self._one(pieces.pop(0))
             else:  # read as the start of a line, whose line feed is taken off again
                 pieces[0] = "\n" + pieces[0]
-        new = self._unknown(split)
-        if len(self.known) + len(new) > self.most:
-            self.known = dict(self.start)
-            new = self._unknown(split)
-        self._learn(new)
+        if self.bytes > self.most:
+            self.known, self.bytes = dict(self.start), 0
+        self._learn(self._unknown(split))
         for text, head, pieces in zip(texts, heads, split, strict=True):
             ids = b"".join([self.known[p] for p in pieces])
             yield head + ids if head else ids[self.dtype.itemsize :]

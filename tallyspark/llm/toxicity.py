@@ -4,8 +4,8 @@ Terms are all words that labelled documents hold, and those word stems (first le
 catches compounds) that toxic ones hold far more often than others do.  Document frequencies
 are counted over all documents.  As most words of a toxic text are harmless, the weight of a term also
 grows with the evidence that it tells the classes apart; no word is left out for a lack of it.
-The labelled documents form an inverted index; a query adds up the products of all its terms,
-so the nearest neighbours are exact.
+The labelled documents form an inverted index in blocks with their largest weights.  A block is skipped
+only if it cannot hold a near enough document, so the nearest neighbours are exact.
 
 The neighbours vote with their cosine as weight; their ids and cosines are returned as
 evidence.  A text without any term gets the share of toxic documents among labelled ones
@@ -35,6 +35,12 @@ EVIDENCE = 12
 #: ... and be so many times as frequent in toxic documents.
 PURITY = 10
 NEIGHBOURS = 15
+#: Terms held by more than this share of the labelled documents are searched by blocks ...
+COMMON = 1 / 8
+#: ... of so many documents, at least as many as there are neighbours.
+BLOCK = 64
+#: Sums in another order differ by less.
+ROUNDING = 1e-9
 #: Texts scoring at least this are predicted to be toxic.
 THRESHOLD = 0.5
 _WORD = re.compile(r"[^\W\d_]{2,}")
@@ -98,34 +104,81 @@ def vectors(docs: DataFrame, terms: Iterable[str]) -> DataFrame:
 
 
 class CosineIndex:
-    """Labelled TF-IDF vectors by term, searched exactly."""
+    """Labelled TF-IDF vectors by term, searched exactly.
+
+    A term that few documents hold has a list of them.  Terms that many hold have their weights in *blocks*
+    of documents that are alike, with the largest weight in each block.  A search adds up the lists, bounds
+    what the other terms can add in each block, and looks into those blocks only that can still
+    hold one of the nearest documents.
+    """
 
     def __init__(self, rows: list[tuple[int, int, list[int], list[int]]], idf: np.ndarray, class_weights: dict[int, float], base: float) -> None:
         """``rows``: doc_id, label, terms and counts of each labelled document; ``idf``: weight of each term."""
         self.idf, self.base = idf, base
         rows = sorted((r for r in rows if r[2]), key=lambda r: r[0])
-        self.ids = np.array([r[0] for r in rows], np.int64)
-        self.labels = np.array([r[1] for r in rows], float)
-        self.class_weights = np.array([class_weights[r[1]] for r in rows], float)
         terms = np.concatenate([np.empty(0, np.int64), *(r[2] for r in rows)]).astype(np.int64)
         order = np.argsort(terms, kind="stable")
-        self.places = np.repeat(np.arange(len(rows)), [len(r[2]) for r in rows])[order]
+        places = np.repeat(np.arange(len(rows)), [len(r[2]) for r in rows])[order]
         self.weights = np.concatenate([np.empty(0), *(self.weigh(r[2], r[3]) for r in rows)])[order]
         self.starts = np.searchsorted(terms[order], np.arange(len(idf) + 1))
+        self.lengths = np.diff(self.starts)
+
+        common = np.flatnonzero(self.lengths > len(rows) * COMMON)
+        self.common = np.full(len(idf), -1)  # a common term's row in the blocks
+        self.common[common] = np.arange(len(common))
+        n_blocks = max(1, -(-len(rows) // BLOCK))
+        table = np.zeros((len(common), n_blocks * BLOCK))
+        for i, term in enumerate(common):
+            held = slice(self.starts[term], self.starts[term + 1])
+            table[i, places[held]] = self.weights[held]
+        # Documents with the same weightiest common term and label are mostly alike in language and kind.
+        heaviest = table[:, : len(rows)].argmax(0) if len(common) else np.zeros(len(rows))
+        alike = np.lexsort(([r[1] for r in rows], heaviest))
+        table[:, : len(rows)] = table[:, alike]
+        self.blocks = np.ascontiguousarray(table.reshape(len(common), n_blocks, BLOCK).transpose(1, 0, 2))
+        self.most = np.ascontiguousarray(self.blocks.max(2).T)
+        self.places = np.argsort(alike)[places]
+        self.ids = np.array([rows[i][0] for i in alike], np.int64)
+        self.labels = np.array([rows[i][1] for i in alike], float)
+        self.class_weights = np.array([class_weights[rows[i][1]] for i in alike], float)
 
     def weigh(self, terms: list[int], counts: list[int]) -> np.ndarray:
         weight = (1 + np.log(counts)) * self.idf[terms]
         return weight / np.linalg.norm(weight)
 
+    def _listed(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What terms with lists add to each document's cosine, by block."""
+        lengths = self.lengths[terms]
+        ends = np.cumsum(lengths)
+        held = np.repeat(self.starts[terms] - ends + lengths, lengths) + np.arange(lengths.sum())
+        added = np.bincount(self.places[held], self.weights[held] * np.repeat(weights, lengths), len(self.blocks) * BLOCK)
+        return added.reshape(-1, BLOCK)
+
     def nearest(self, terms: list[int], counts: list[int]) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the NEIGHBOURS most similar documents, without those that share no term."""
-        cosines, own = np.zeros(len(self.ids)), np.asarray(terms)
-        for weight, a, b in zip(self.weigh(terms, counts).tolist(), self.starts[own].tolist(), self.starts[own + 1].tolist(), strict=True):
-            cosines[self.places[a:b]] += weight * self.weights[a:b]
-        least = np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS] if len(cosines) > NEIGHBOURS else 0
-        best = np.flatnonzero((cosines >= least) & (cosines > 0))
-        best = best[np.lexsort((best, -cosines[best]))][:NEIGHBOURS]
-        return best, cosines[best]
+        own, weights = np.asarray(terms), self.weigh(terms, counts)
+        common = self.common[own]
+        listed = self._listed(own[common < 0], weights[common < 0])
+        shared = np.zeros(len(self.most))
+        shared[common[common >= 0]] = weights[common >= 0]
+        bounds = listed.max(1) + shared @ self.most
+        cosines = np.zeros_like(listed)
+
+        def look_into(blocks: np.ndarray) -> float:
+            """Complete the cosines in ``blocks``; returns the least that a nearest document can have so far."""
+            for block in blocks.tolist():
+                cosines[block] = listed[block] + shared @ self.blocks[block]
+            return np.partition(cosines, -NEIGHBOURS, axis=None)[-NEIGHBOURS]
+
+        by_bound = np.argsort(-bounds)
+        first = NEIGHBOURS // BLOCK + 1
+        least = look_into(by_bound[:first])
+        rest = by_bound[first:]
+        least = look_into(rest[bounds[rest] >= least - ROUNDING])
+        found = cosines.ravel()
+        best = np.flatnonzero((found >= least) & (found > 0))
+        best = best[np.lexsort((self.ids[best], -found[best]))][:NEIGHBOURS]
+        return best, found[best]
 
     def score(self, terms: list[int], counts: list[int]) -> tuple[float, list[int], list[float]]:
         """Toxicity from 0 to 1, and the neighbours it rests on."""

@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallyspark.llm import language, quality, toxicity
@@ -127,3 +128,12 @@ def test_pipeline_keeps_columns_and_ends_in_tokens(spark, small_dir):
         docs = kept.checkpoint()
     tokens = corpus_pipeline.run(spark, small_dir)
     assert tokens.columns == ["doc_id", "ids"] and tokens.count() == docs.count()
+
+
+def test_pipeline_stages_leave_other_columns_alone(spark, small_dir):
+    names = ["_score", "_row", "_runs", "_rest"]
+    docs = read_table(spark, small_dir, "documents").withColumns({name: F.concat(F.lit(name), F.col("doc_id").cast("string")) for name in names})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, small_dir)
+        assert kept.columns == docs.columns
+        assert all(r[name] == f"{name}{r.doc_id}" for r in kept.select("doc_id", *names).collect() for name in names)

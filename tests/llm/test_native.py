@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 import re
@@ -127,3 +128,10 @@ def test_leaks_are_found_despite_replaced_words(spark):
     kept = leaks.remove_leaks(docs, benchmark)
     assert kept.columns == docs.columns and kept.count() == 2 * (len(texts) - len({d for d, _ in want}))
     assert leaks.leaked_items(docs.limit(0), benchmark).count() == leaks.leaked_items(docs, benchmark.limit(0)).count() == 0
+
+
+def test_seeds_survive_replaced_words():
+    size, ends = leaks.PASSAGE, (0, leaks.PASSAGE - 1)
+    windows = [{start + at for at in mask} for mask in leaks.MASKS for start in range(size - leaks.SPAN + 1)]
+    replaced = [set(places) for places in itertools.combinations(range(size), leaks.REPLACED) if not set(places) & set(ends)]
+    assert sum(any(not window & places for window in windows) for places in replaced) >= 0.9 * len(replaced)
