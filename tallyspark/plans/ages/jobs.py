@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.functions import whole_number
+from tallyspark.functions import round2, whole_number
 from tallyspark.operators.ordered import CHUNK_ROWS
 from tallyspark.operators.sheets import SheetReader
 from tallyspark.operators.stats import summarize
@@ -64,3 +64,34 @@ def age_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = sheet_cells(spark, data_dir)
     ages = age_distribution_rows(cells).withColumn("y", F.col("count").cast("double"))
     return summarize(ages, ["src"], "y").select("src", "n_rows", "total", "mean", "median", "modes")
+
+
+def age_year_rows(cells: DataFrame, max_age: int = MAX_AGE) -> DataFrame:
+    """Students by src, census year and age; a year without a kept age row has one row with a null age."""
+    ages = keep_integer_ages(age_sheet_rows(cells), max_age).select("src", "sheet", "row_idx", "age")
+    sheets = age_reader(cells, CENSUS_YEAR, CHUNK_ROWS).header.select("src", "sheet")
+    own = cells.filter((F.col("sheet") == AGE_SHEET) & (F.col("row_idx") >= AGE_HEADER_ROW)).select("src", "sheet", "row_idx", "col_idx", "value")
+    header = own.filter((F.col("row_idx") == AGE_HEADER_ROW) & F.col("value").rlike(r"^[0-9]{4}\z"))
+    years = header.join(sheets, ["src", "sheet"]).select("src", "sheet", "col_idx", F.col("value").cast("int").alias("year")).distinct()
+    counts = own.filter(F.col("row_idx") > AGE_HEADER_ROW).distinct().join(ages, ["src", "sheet", "row_idx"])
+    counts = counts.select("src", "sheet", "col_idx", "age", whole_number(F.col("value")).alias("n"))
+    # Ages of a sheet stand in every year's column, also where the cell is missing.
+    every = years.join(ages.select("src", "sheet", "age").distinct(), ["src", "sheet"], "left").withColumn("n", F.lit(0).cast("long"))
+    counted = years.join(counts, ["src", "sheet", "col_idx"])
+    both = every.select("src", "year", "age", "n").unionAll(counted.select("src", "year", "age", "n"))
+    return both.groupBy("src", "year", "age").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
+
+
+def age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of students, their mean age and median age in every age workbook and census year.
+
+    The median is the lowest age such that at least half of the students are of that age or younger.
+    """
+    rows = age_year_rows(sheet_cells(spark, data_dir))
+    year = Window.partitionBy("src", "year")  # one row for each age
+    ranked = rows.withColumns({"upto": F.sum("n").over(year.orderBy("age")), "students": F.sum("n").over(year)})
+    some = F.col("students") > 0
+    return ranked.groupBy("src", "year", "students").agg(
+        F.when(some, round2(F.sum(F.col("age") * F.col("n")) / F.col("students"))).alias("mean_age"),
+        F.when(some, F.min(F.when(F.col("upto") * 2 >= F.col("students"), F.col("age")))).alias("median_age"),
+    )

@@ -10,7 +10,7 @@ from the title page.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions import (
@@ -266,3 +266,20 @@ def audit_outcome_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     other = F.get(F.filter("_anchored", lambda p: ~p.eqNullSafe(F.col("page_idx"))), F.lit(0))
     return found.join(bad, ["src", "view"], "left").select("src", "view", "page_idx", status.alias("status"), other.alias("other_page"))
+
+
+def outcome_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subject's mean value of every metric and answer by survey year, beside that of the year before.
+
+    The year is the folder of a report; a missing year is not bridged.
+    """
+    year = F.regexp_extract("src", rf"^{OUTCOME_PREFIX}([0-9]{{4}})/", 1)
+    rows = outcome_metrics(spark, data_dir).withColumn("year", F.when(year != "", year).cast("int"))
+    key = ["subject", "view", "label"]
+    values = rows.filter((F.col("subject") != "") & F.col("year").isNotNull()).groupBy(*key, "year").agg(
+        F.count_distinct("src").alias("n_reports"), round2(F.avg("value")).alias("value")
+    )
+    # One row a year, so a group is no longer than the years surveyed.
+    before = Window.partitionBy(*key).orderBy("year").rangeBetween(-1, -1)
+    changed = values.withColumn("previous", F.first("value").over(before))
+    return changed.withColumn("change", round2(F.col("value") - F.col("previous")))

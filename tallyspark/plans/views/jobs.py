@@ -297,3 +297,26 @@ def answer_requests(requests: DataFrame, rows: DataFrame, catalog: DataFrame) ->
 def serve_view_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers to every logged view request."""
     return answer_requests(view_requests(spark, data_dir), view_rows(spark, data_dir), view_catalog(spark, data_dir))
+
+
+def missed_requests(requests: DataFrame, rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per view and keyword as asked for, how many requests found no data, most frequent first.
+
+    Requests without a category only open the start page and are left out.  Keywords are compared in lower case.
+    """
+    answers = answer_requests(requests, rows, catalog).select("request_id", F.col("view").alias("_found"), "n_rows")
+    asked = requests.filter(F.col("category").isNotNull()).dropDuplicates(["request_id"])
+    keyword = F.when(F.col("keyword") != "", F.lower("keyword")).alias("keyword")
+    missed = F.col("n_rows") == 0
+    found = asked.join(answers, "request_id").groupBy("category", "view", keyword).agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count_if(missed).alias("n_misses"),
+        F.count_if(missed & F.col("_found").isNull()).alias("n_no_view"),
+        F.max(F.when(missed, F.col("requested_at"))).alias("last_missed"),
+    )
+    return rank_within(found.filter("n_misses > 0"), [], {"pos": ["-n_misses", "category", "view", "keyword"]})
+
+
+def missed_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What visitors ask for in vain, over all logged requests."""
+    return missed_requests(view_requests(spark, data_dir), view_rows(spark, data_dir), view_catalog(spark, data_dir))

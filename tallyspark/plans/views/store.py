@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions import keyword_match
+from tallyspark.operators.materialize import materialize
+from tallyspark.operators.stats import summarize
 from tallyspark.operators.tidy import group_totals, percent_of
 from tallyspark.operators.upsert import new_version
 from tallyspark.plans.views.build import BUILT_COLUMNS, built_catalog, built_view_rows
@@ -25,6 +27,16 @@ from tallyspark.sources.tables import extract_specs, report_pages, sheet_cells,
 ROWS = "rows"
 CATALOG = "catalog"
 PARTITION_COLUMNS = ["category", "view"]
+#: Example page requests: id, category, view and keyword.
+PAGE_REQUESTS = (
+    (1, "faculty", None, "law"),
+    (2, "programs", "total-count", "SCIENCE"),
+    (3, "age", "age-count", "2"),
+    (4, "units", "fall-units", "20+"),
+    (5, "new", "new-growth", "2024"),
+    (6, "outcomes", "income", "eng"),
+    (7, "age", "men-count", None),
+)
 
 
 def write_snapshot(rows: DataFrame, catalog: Callable[[DataFrame], DataFrame], path: str) -> None:
@@ -100,6 +112,31 @@ def query_built_views(spark: SparkSession, data_dir: str, keywords: Iterable[str
     return search_views(*stored_views(spark, data_dir, new_work_dir(spark, "views")), keywords)
 
 
+def answer_from_views(requests: DataFrame, rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The view rows that each request (request_id, category, view, keyword) shows, with shares and a summary.
+
+    A null view means the category's first view, and then the keyword is dropped.  Shares and
+    summaries are taken over the matching rows of one request and source file, and only in bar views.
+    """
+    first = catalog.groupBy("category").agg(F.min_by("view", "view_pos").alias("_first"))
+    asked = requests.join(first, "category").select(
+        "request_id", "category", F.coalesce("view", "_first").alias("view"), F.when(F.col("view").isNotNull(), F.col("keyword")).alias("keyword")
+    )
+    wanted = asked.join(catalog.select("category", "view", "kind"), ["category", "view"])
+    hits = materialize(rows.join(wanted, ["category", "view"]).filter(keyword_match(F.col("x"), F.col("keyword"))).drop("keyword", "details"))
+    bar, group = F.col("kind") == "bar", ["request_id", "src"]
+    stats = summarize(hits.filter(bar), group, "y").select(*group, "total", "mean", "median", "modes")
+    shared = group_totals(hits, group, "y", "_matched").join(stats, group, "left")
+    share = F.when(bar, percent_of(F.col("y"), F.col("_matched"))).alias("percentage")
+    return shared.select("request_id", "category", "view", "src", "x", "y", "series", share, "total", "mean", "median", "modes")
+
+
+def answer_built_views(spark: SparkSession, data_dir: str, requests: Iterable[tuple[int, str, str | None, str | None]] = PAGE_REQUESTS) -> DataFrame:
+    """Build all views, store them and answer page requests from the stored views."""
+    asked = spark.createDataFrame(list(requests), "request_id int, category string, view string, keyword string")
+    return answer_from_views(asked, *stored_views(spark, data_dir, new_work_dir(spark, "views")))
+
+
 def catalog_built_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog of the views that a build yields, with the rows and source files of each."""
     return stored_views(spark, data_dir, new_work_dir(spark, "views"))[1].drop("built_at")
