@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions import keyword_match, round2
+from tallyspark.operators.grams import gram_index, labels_with
 from tallyspark.operators.materialize import materialize
 from tallyspark.operators.ranking import rank_within
 from tallyspark.operators.stats import modes_within, summarize, summarize_histogram, value_histogram
@@ -255,14 +256,14 @@ def answer_requests(requests: DataFrame, rows: DataFrame, catalog: DataFrame) ->
     wanted = req.filter(F.col("_resolved").isNotNull()).select(
         "snapshot_id", "category", F.col("_resolved").alias("view"), "kind", "_kw"
     ).distinct()
-    # Keywords meet each view's distinct labels, and only those that match meet its values.
+    # Keywords find their labels in an index, and only those labels meet the views' values.
     values = distinct_rows(rows).groupBy(*VIEW_KEY, "x", "y").agg(F.count(F.lit(1)).alias("_n"))
     values = materialize(values.join(wanted.select(*VIEW_KEY).distinct(), VIEW_KEY, "left_semi"))
-    labels = values.select(*VIEW_KEY, "x").distinct()
-    hits = wanted.join(labels, VIEW_KEY).filter(keyword_match(F.col("x"), F.col("_kw")))
-    hits = hits.select(*[F.col(c).alias(f"_h_{c}") for c in (*VIEW_KEY, "x")], "kind", "_kw")
-    same = [F.col(c).eqNullSafe(F.col(f"_h_{c}")) if c == "x" else F.col(c) == F.col(f"_h_{c}") for c in (*VIEW_KEY, "x")]
-    matched = values.join(hits, same)
+    values = values.withColumn("label", F.lower("x"))
+    index = materialize(gram_index(values))
+    named = wanted.filter(F.col("_kw").isNotNull()).withColumnRenamed("_kw", "keyword")
+    hits = named.join(labels_with(named, index), "keyword").withColumnRenamed("keyword", "_kw")
+    matched = values.join(hits, [*VIEW_KEY, "label"]).unionByName(values.join(wanted.filter(F.col("_kw").isNull()), VIEW_KEY))
     is_bar = F.col("kind") == F.lit(BAR_KIND)
     pair = [*VIEW_KEY, "_kw"]
     bars = summarize_histogram(value_histogram(matched.filter(is_bar), pair, "y", F.col("_n")), pair, "y")
