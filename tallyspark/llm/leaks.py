@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.arrays import let, numbered, small_side, total
-from tallyspark.llm.text import documents, unused_name
+from tallyspark.llm.arrays import let, numbered, total
+from tallyspark.llm.tables import stored
+from tallyspark.llm.text import documents, row_key, unused_name
 from tallyspark.operators.materialize import materialize
 from tallyspark.sources.tables import read_table
 
@@ -105,26 +106,25 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     items = benchmark.select("item_id", word_codes("text").alias("codes")).filter(F.size("codes") >= SPAN)
     items = materialize(items.groupBy("codes").agg(F.collect_set("item_id").alias("items")).withColumn("item", F.xxhash64("codes")))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), word_codes("text").alias("codes"), F.xxhash64(F.col("doc_id").cast("long"), F.coalesce("text", F.lit(""))).alias("row"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), word_codes("text").alias("codes"), row_key().alias("row"))
 
-    wanted = materialize(_placed(items, "item").withColumnRenamed("place", "item_place"))
-    hits = _placed(texts, "row").join(small_side(wanted), "seed")
+    wanted = stored(_placed(items, "item").withColumnRenamed("place", "item_place"), "item-seeds")
+    hits = _placed(texts, "row").join(wanted, "seed")
     shift = F.col("place") - F.col("item_place")
     # Each shift is in two groups, so any two less than DRIFT apart meet in one.
     near = hits.select("row", "item", shift.alias("shift"), F.explode(F.array(F.floor(shift / DRIFT), F.floor(shift / DRIFT) - 1)).alias("near"))
     groups = near.groupBy("row", "item", "near").agg(F.collect_set("shift").alias("shifts")).groupBy("row", "item").agg(F.collect_set("shifts").alias("groups"))
-    aligned = materialize(groups.join(items.select("item", "items", F.col("codes").alias("item_codes")), "item"))
+    aligned = stored(groups.join(items.select("item", "items", F.col("codes").alias("item_codes")), "item"), "aligned")
 
-    found = texts.join(small_side(aligned), "row").withColumn("share", _share_leaked(F.col("item_codes"), F.col("codes"), F.col("groups")))
+    found = texts.join(aligned, "row").withColumn("share", _share_leaked(F.col("item_codes"), F.col("codes"), F.col("groups")))
     return found.filter(F.col("share").isNotNull()).select("doc_id", "row", F.explode("items").alias("item_id"), "share").distinct()
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item; all columns stay as they are."""
-    key = F.xxhash64(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")))
     row = unused_name(docs, "_row")
-    leaks = materialize(leaked_items(docs, benchmark).select(F.col("row").alias(row)).distinct())
-    return docs.withColumn(row, key).join(small_side(leaks), row, "left_anti").select(*docs.columns)
+    leaks = stored(leaked_items(docs, benchmark).select(F.col("row").alias(row)).distinct(), "leaks")
+    return docs.withColumn(row, row_key()).join(leaks, row, "left_anti").select(*docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

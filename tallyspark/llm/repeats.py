@@ -26,8 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.text import documents, map_arrow, utf8, word_hashes, unused_name
-from tallyspark.session import new_work_dir
+from tallyspark.llm.tables import stored
+from tallyspark.llm.text import documents, map_arrow, row_key, unused_name, utf8, word_hashes
 
 #: Words of an anchor.
 ANCHOR = 10
@@ -73,8 +73,7 @@ def text_runs(words: list[bytes], length: int) -> tuple[np.ndarray, ...]:
 
 def _rows(docs: DataFrame) -> DataFrame:
     """Texts with a key that tells rows apart which share a doc_id."""
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8().alias("text"))
-    return rows.withColumn("row", F.xxhash64("doc_id", "text"))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8().alias("text"), row_key().alias("row"))
 
 
 def _runs(rows: DataFrame, length: int) -> DataFrame:
@@ -125,26 +124,23 @@ def repeated_runs(docs: DataFrame, length: int = 50) -> DataFrame:
     A run covers the words from ``start`` to ``start + width + length - 2``.  ``row`` is
     xxhash64 of doc_id and the text's bytes.
     """
-    rows, spark = _rows(docs), docs.sparkSession
-    _runs(rows, length).write.parquet(path := new_work_dir(spark, "runs"))
-    runs = spark.read.parquet(path)
+    rows = _rows(docs)
+    runs = stored(_runs(rows, length), "runs")
     anchors = (
         runs.groupBy("anchor")
         .agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), (F.min("run") < F.max("run")).alias("differ"))
         .filter("least < most")
         .select("anchor", "differ")
     )
-    runs.join(anchors, "anchor").write.parquet(path := new_work_dir(spark, "shared-runs"))
-    shared = spark.read.parquet(path)
-    first = shared.groupBy("anchor", "run").agg(F.min("doc_id").alias("first_id"))
+    shared = stored(runs.join(stored(anchors, "anchors"), "anchor"), "shared-runs")
+    first = stored(shared.groupBy("anchor", "run").agg(F.min("doc_id").alias("first_id")), "first-runs")
     known = shared.join(first, ["anchor", "run"])
     whole = known.filter("first_id < doc_id").select("row", "start", "width")
     partly = known.filter("differ and first_id = doc_id").select("row", "start", "width")
 
-    _windows(rows.join(_listed(partly), "row"), length).write.parquet(path := new_work_dir(spark, "windows"))
-    windows = spark.read.parquet(path)
+    windows = stored(_windows(rows.join(_listed(partly), "row"), length), "windows")
     earliest = windows.groupBy("window").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).filter("first_id < last_id")
-    single = windows.join(earliest, "window").filter("first_id < doc_id").select("row", "start", F.lit(1).alias("width"))
+    single = windows.join(stored(earliest, "shared-windows"), "window").filter("first_id < doc_id").select("row", "start", F.lit(1).alias("width"))
     return _listed(whole.union(single))
 
 
@@ -170,10 +166,9 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     Texts without a repeat stay as they are, and texts of which nothing is left go.  A
     ``n_chars`` column is brought up to date; all other columns stay.
     """
-    key = F.xxhash64(F.col("doc_id").cast("long"), utf8())
     row, runs, rest = (unused_name(docs, name) for name in ("_row", "_runs", "_rest"))
     found = repeated_runs(docs, length).withColumnRenamed("row", row).withColumnRenamed("runs", runs)
-    joined = docs.withColumn(row, key).join(found, row, "left")
+    joined = docs.withColumn(row, row_key()).join(found, row, "left")
 
     @F.udf("string", useArrow=True)
     def cut(text: str | None, runs: list | None) -> str | None:

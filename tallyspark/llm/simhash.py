@@ -25,9 +25,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.arrays import small_side
 from tallyspark.llm.components import connected_components
-from tallyspark.llm.text import documents, map_arrow, utf8
+from tallyspark.llm.tables import stored
+from tallyspark.llm.text import documents, map_arrow, row_key, unused_name, utf8
 from tallyspark.operators.materialize import materialize
 
 SEGMENTS = 8
@@ -52,13 +52,15 @@ def fingerprint(text: bytes, shingle: int) -> bytes:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """doc_id and ``print`` (long) of every text."""
+    """doc_id, ``row`` (see ``row_key``) and ``print`` (long) of every text."""
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
         raw = b"".join([fingerprint(text, shingle) for text in batch["text"].to_pylist()])
-        return pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(np.frombuffer(raw, ">i8").astype(np.int64))], ["doc_id", "print"])
+        prints = pa.array(np.frombuffer(raw, ">i8").astype(np.int64))
+        return pa.RecordBatch.from_arrays([batch["doc_id"], batch["row"], prints], ["doc_id", "row", "print"])
 
-    return map_arrow(docs.select(F.col("doc_id").cast("long"), utf8().alias("text")), step, "doc_id long, print long")
+    rows = docs.select(F.col("doc_id").cast("long"), row_key().alias("row"), utf8().alias("text"))
+    return map_arrow(rows, step, "doc_id long, row long, print long")
 
 
 def _ring_mask(start: int, chosen: Iterable[int]) -> int:
@@ -146,6 +148,20 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     return met.mapInArrow(run, "a long, b long")
 
 
+def _grouped(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
+    """doc_id, row, print, ``root`` (a fingerprint that names the group) and component_id of every document."""
+    prints = materialize(fingerprints(docs, shingle))
+    first = materialize(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")))
+    roots = connected_components(fingerprint_links(first.select("print"), max_bits))
+    members = roots.union(roots.select("root", "root").distinct()).toDF("print", "root").join(first, "print")
+    least = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    linked = members.join(least, "root").select("print", "root", "component_id")
+    groups = first.join(linked, "print", "left").select(
+        "print", F.coalesce("root", "print").alias("root"), F.coalesce("component_id", "first_id").alias("component_id")
+    )
+    return prints.join(stored(groups, "near-duplicates"), "print")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """doc_id, fingerprint (16 hex digits) and component_id of every document.
 
@@ -154,25 +170,24 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 3)
     are linked like any others.  Repeated rows give repeated results; a null doc_id is never
     the smallest.  Other columns are ignored, and an empty table gives an empty result.
     """
-    prints = materialize(fingerprints(docs, shingle))
-    first = materialize(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")))
-    roots = connected_components(fingerprint_links(first.select("print"), max_bits))
-    members = roots.union(roots.select("root", "root").distinct()).toDF("print", "root").join(first, "print")
-    least = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    linked = members.join(least, "root").select("print", "component_id")
-    groups = first.join(linked, "print", "left").select("print", F.coalesce("component_id", "first_id").alias("component_id"))
-    return prints.join(groups, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+    found = _grouped(docs, shingle, max_bits)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """The document with the smallest doc_id of each near-duplicate group; all columns stay as they are.
 
-    Of rows that share this doc_id one is kept.  Documents without an id stay.
+    Unlike texts that share a doc_id are in groups of their own, and both stay.  Of rows equal in
+    doc_id and text one is kept.  Documents without an id stay.
     """
-    groups = near_duplicate_groups(docs, shingle, max_bits)
-    chosen = materialize(groups.filter("doc_id = component_id").select("doc_id").distinct())
-    kept = docs.join(small_side(chosen), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.union(docs.filter("doc_id is null"))
+    row, copies = unused_name(docs, "_row"), unused_name(docs, "_copies")
+    smallest = _grouped(docs, shingle, max_bits).filter("doc_id = component_id").groupBy("root", "row").count()
+    chosen = smallest.groupBy("root").agg(F.min(F.struct("row", "count")).alias("one"))
+    chosen = stored(chosen.select(F.col("one.row").alias(row), F.col("one.count").alias(copies)), "kept")
+    kept = docs.filter("doc_id is not null").withColumn(row, row_key()).join(chosen, row)
+    # Only repeated rows are shuffled with their texts.
+    kept = kept.filter(F.col(copies) == 1).union(kept.filter(F.col(copies) > 1).dropDuplicates([row]))
+    return kept.select(*docs.columns).union(docs.filter("doc_id is null"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,6 +43,11 @@ def utf8(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit("")).cast("binary")
 
 
+def row_key() -> Column:
+    """Tells rows apart that share a doc_id but not their text."""
+    return F.xxhash64(F.col("doc_id").cast("long"), utf8())
+
+
 def fold(doc_id: str, folds: int) -> Column:
     """The fold of a row: crc32 of its id as text, modulo ``folds``; null ids are in fold 0."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds, F.lit(0))

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from tallyspark.llm import simhash
 from tallyspark.llm.components import connected_components
@@ -76,3 +77,14 @@ def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100)] + [(500, i) for i in range(501, 900)] + [(7, 7), (950, 949), (950, 949)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(1, 101)} | {i: 500 for i in range(501, 900)} | {950: 949}
+
+
+def test_one_of_each_group_stays(spark):
+    """Ids that unlike texts share, repeated rows and columns with clashing names lose nothing else."""
+    long = " ".join(f"w{i}" for i in range(300))
+    rows = [(1, long, "a"), (1, "quite another text", "b"), (2, long, "c"), (3, "third one here", "d"), (3, "third one here", "d"), (None, long, "e"), (4, long + " end", "f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _row string").withColumn("_copies", F.lit(7))
+    kept = simhash.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r._row for r in kept.collect()) == ["a", "b", "d", "e"]
+    assert simhash.keep_one_of_each(docs.limit(0)).count() == 0
