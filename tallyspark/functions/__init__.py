@@ -11,6 +11,7 @@ from tallyspark.functions.text import (
     clean_subject,
     keyword_match,
     line_after,
+    same_name,
     slug,
     slug_label,
     title_case,
@@ -24,6 +25,7 @@ __all__ = [
     "parse_number",
     "parse_percent",
     "round2",
+    "same_name",
     "slug",
     "slug_label",
     "title_case",

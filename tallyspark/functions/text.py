@@ -101,3 +101,8 @@ def slug(col: Column | str) -> Column:
 def slug_label(slug_col: Column | str) -> Column:
     """Slug to display label: 'job-relation' -> 'Job Relation'."""
     return title_case(F.translate(as_col(slug_col), "-", " "))
+
+
+def same_name(label: Column) -> Column:
+    """The label in lower case without outer spaces: equal for labels that name the same thing."""
+    return F.trim(F.lower(label))

@@ -50,7 +50,7 @@ def sheet_header(
 class SheetReader:
     """Reads the body of every sheet with one name and one header layout.
 
-    ``columns`` maps output names to exact header texts.  Without
+    ``columns`` maps output names to exact header texts, all different.  Without
     ``require`` every sheet of that name is read; otherwise only sheets
     whose header row has the required names (and, with ``at_first_col``,
     that name in column 0).
@@ -86,9 +86,17 @@ class SheetReader:
         return sheet_header(self.base, *self._header_args)
 
     def _named_cells(self) -> DataFrame:
+        """Every body cell with ``_name``, the position of its column's name in ``columns``.
+
+        Cells of other columns show that their row exists, but their text is left behind here,
+        before any shuffle.
+        """
         body = self.base.filter(F.col("row_idx") > F.lit(self.header_row))
         how = "inner" if self.qualified else "left"
-        return add_chunk(body.join(self.header, SHEET_KEY, how), "row_idx", self.chunk_rows)
+        cells = add_chunk(body.join(self.header, SHEET_KEY, how), "row_idx", self.chunk_rows)
+        name = F.coalesce(*(F.when(F.col("col_idx") == F.col(f"_c_{name}"), F.lit(i)) for i, name in enumerate(self.columns)))
+        text = [F.when(name.isNotNull(), F.col(c)).alias(c) for c in ("value", "kind")]
+        return cells.select(*SHEET_KEY, CHUNK, "row_idx", name.alias("_name"), *text)
 
     def rows(self, kinds: tuple[str, ...] = ()) -> DataFrame:
         """One row per body row with at least one cell (any column).
@@ -100,8 +108,8 @@ class SheetReader:
         """
         named = cluster_by_chunk(self._named_cells(), SHEET_KEY)
         aggs: list[Column] = []
-        for name in self.columns:
-            hit = F.col("col_idx") == F.col(f"_c_{name}")
+        for i, name in enumerate(self.columns):
+            hit = F.col("_name") == F.lit(i)
             aggs.append(F.max(F.when(hit, F.col("value"))).alias(name))
             if name in kinds:
                 aggs.append(F.max(F.when(hit, F.col("kind"))).alias(f"{name}_kind"))
@@ -116,6 +124,5 @@ class SheetReader:
         map-side partial aggregate, instead of re-shuffling whole rows.
         Every chunk that has a row has a cell here, so it gets a summary.
         """
-        named = self._named_cells()
-        hit = F.col("col_idx") == F.col(f"_c_{name}")
-        return named.select(*SHEET_KEY, CHUNK, "row_idx", F.when(hit, F.col("value")).alias(name))
+        hit = F.col("_name") == F.lit(list(self.columns).index(name))
+        return self._named_cells().select(*SHEET_KEY, CHUNK, "row_idx", F.when(hit, F.col("value")).alias(name))

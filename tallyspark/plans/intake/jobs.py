@@ -112,11 +112,16 @@ def _year_before(year: Column) -> Column:
     return F.when(year == after, before)
 
 
+def yearly_intake(cells: DataFrame) -> DataFrame:
+    """New undergraduates per workbook, faculty and fiscal year."""
+    rows = dated_rows(cells)
+    rows = rows.filter(F.col("year").isNotNull() & (F.col("faculty") != F.lit(BLOCK_SENTINEL)))
+    return rows.groupBy("src", "faculty", F.col("year").alias("fiscal_year")).agg(F.sum("count").alias("count"))
+
+
 def intake_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each faculty's new undergraduates per fiscal year beside those of the year before."""
-    rows = dated_rows(sheet_cells(spark, data_dir))
-    rows = rows.filter(F.col("year").isNotNull() & (F.col("faculty") != F.lit(BLOCK_SENTINEL)))
-    counts = materialize(rows.groupBy("src", "faculty", F.col("year").alias("fiscal_year")).agg(F.sum("count").alias("count")))
+    counts = materialize(yearly_intake(sheet_cells(spark, data_dir)))
     earlier = counts.select("src", "faculty", F.col("fiscal_year").alias("_before"), F.col("count").alias("previous"))
     both = counts.withColumn("_before", _year_before(F.col("fiscal_year"))).join(earlier, ["src", "faculty", "_before"], "left")
     both = both.withColumn("change", F.col("count") - F.col("previous"))

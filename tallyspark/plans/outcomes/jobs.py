@@ -216,9 +216,8 @@ def report_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_rows(distinct_pages(report_pages(spark, data_dir), ("tables",)))
 
 
-def compare_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per subject, mean graduate income, unemployment, satisfaction and regret over all reports, best paid first."""
-    metrics = outcome_metrics(spark, data_dir).filter(F.col("subject") != "")
+def subject_outcomes(metrics: DataFrame) -> DataFrame:
+    """Per named subject, mean graduate income, unemployment, satisfaction and regret over all reports."""
     view, label = F.col("view"), F.col("label")
     measures = {
         "median_income": (view == "income") & label.startswith("Median"),
@@ -226,11 +225,15 @@ def compare_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
         "very_satisfied_pct": (view == "satisfaction") & (label == "Very Satisfied"),
         "same_again_pct": (view == "regret") & (label == "Yes"),
     }
-    subjects = metrics.groupBy("subject").agg(
+    return metrics.filter(F.col("subject") != "").groupBy("subject").agg(
         F.count_distinct("src").alias("n_reports"),
         *[round2(F.avg(F.when(rows, F.col("value")))).alias(name) for name, rows in measures.items()],
     )
-    return rank_within(subjects, [], {"income_pos": ["-median_income", "subject"]})
+
+
+def compare_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcomes of every subject, best paid first."""
+    return rank_within(subject_outcomes(outcome_metrics(spark, data_dir)), [], {"income_pos": ["-median_income", "subject"]})
 
 
 def audit_outcome_reports(spark: SparkSession, data_dir: str) -> DataFrame:

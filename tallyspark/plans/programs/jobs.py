@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.functions import title_case, whole_number
+from tallyspark.functions import same_name, title_case, whole_number
 from tallyspark.operators.materialize import materialize
 from tallyspark.operators.ordered import CHUNK_ROWS, CountBefore, LastSeen, ordered_scan
 from tallyspark.operators.ranking import rank_within
@@ -185,8 +185,8 @@ def split_program_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_case_programs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct program label with its Python-style title case."""
-    rows = program_sheet_rows(sheet_cells(spark, data_dir))
-    labels = rows.select(F.col("program").alias("label")).filter(F.col("label").isNotNull()).distinct()
+    cells = program_reader(sheet_cells(spark, data_dir)).column_cells("program")
+    labels = cells.select(F.col("program").alias("label")).filter(F.col("label").isNotNull()).distinct()
     return labels.withColumn("titled", title_case(F.col("label")))
 
 
@@ -198,17 +198,20 @@ def program_summary_by_faculty(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rank_programs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Programs by headcount over all workbooks, most popular first.
+def program_sums(programs: DataFrame) -> DataFrame:
+    """Headcounts of every program over all workbooks.
 
     Labels that differ only in case or outer spaces name one program.
     """
-    programs = clean_programs(spark, data_dir).withColumn("program", F.trim(F.lower("program")))
-    sums = programs.groupBy("program").agg(
+    sums = programs.withColumn("program", same_name(F.col("program"))).groupBy("program").agg(
         *[F.sum(c).alias(c) for c in ("total", *GENDER_MEASURES)], F.count_distinct("src").alias("n_workbooks")
     )
-    sums = sums.withColumn("women_pct", percent_of(F.col("women"), F.col("total")))
-    ranked = rank_within(sums, [], {"pos": ["-total", "program"]})
+    return sums.withColumn("women_pct", percent_of(F.col("women"), F.col("total")))
+
+
+def rank_programs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Programs by headcount over all workbooks, most popular first."""
+    ranked = rank_within(program_sums(clean_programs(spark, data_dir)), [], {"pos": ["-total", "program"]})
     return ranked.select("program", "total", *GENDER_MEASURES, "women_pct", "n_workbooks", "pos")
 
 
