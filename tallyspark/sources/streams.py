@@ -8,8 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Most bytes of waiting files that one micro-batch takes.
+BATCH_BYTES = 1 << 28
 
-def parquet_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A streaming DataFrame over the Parquet files arriving in ``folder``."""
+
+def parquet_stream(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A streaming DataFrame over the Parquet files arriving in ``folder``.
+
+    Waiting files are taken together, up to ``batch_bytes`` and at least one, so many small files
+    do not each cost a micro-batch.
+    """
     schema = spark.read.parquet(folder).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)

@@ -89,3 +89,20 @@ def test_stream_requests_answered_once(spark, small_dir):
     want = sorted(tuple(r) for r in answer_requests(spark.createDataFrame([r1, r2, r3, r4], REQ_SCHEMA), rows, catalog).collect())
     assert got == want
     assert [g[0] for g in got] == [1, 2, 3, 4]
+
+
+def test_waiting_files_share_batches_of_bounded_size(spark):
+    folder = tempfile.mkdtemp(prefix="run-small-files-")
+    spark.range(60).repartition(6).write.mode("overwrite").parquet(folder)
+
+    def batches(**size):
+        seen = []
+        stream = parquet_stream(spark, folder, **size)
+        query = stream.writeStream.foreachBatch(lambda df, _: seen.append(sorted(r.id for r in df.collect())))
+        query.option("checkpointLocation", tempfile.mkdtemp(prefix="run-small-files-cp-")).trigger(availableNow=True).start().awaitTermination()
+        return seen
+
+    assert batches() == [list(range(60))]
+    one_by_one = batches(batch_bytes=1)
+    assert len(one_by_one) == 6
+    assert sorted(i for batch in one_by_one for i in batch) == list(range(60))
