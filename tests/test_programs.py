@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import pytest
 from compare import assert_same_rows
+from fixtures import PROGRAM_HEADER, sheet_cells
+from pyspark.sql import functions as F
 
+from tallyspark.plans.layouts import PROGRAM_HEADER_ROW, PROGRAM_SHEET
 from tallyspark.plans.programs import jobs
+from tallyspark.plans.programs.jobs import program_reader
 from tallyspark.plans.reference_sql import reference_sql
 
 PKG = "tallyspark.plans.programs"
@@ -30,3 +34,19 @@ CASES = [
 def test_program_job_matches_sql(spark, medium_dir, job, sql):
     n = assert_same_rows(job(spark, medium_dir), reference_sql(PKG, sql), medium_dir)
     assert n > 0
+
+
+def test_cells_of_one_large_sheet_meet_its_header_in_many_tasks(spark):
+    cells = sheet_cells(spark, "a.xlsx", PROGRAM_SHEET, PROGRAM_HEADER_ROW, PROGRAM_HEADER, [["Arts", f"P{i}", 1, 2, 3] for i in range(400)])
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        named = program_reader(cells, chunk_rows=10).column_cells("program").filter("program IS NOT NULL")
+        found = named.select("program", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert {r.program for r in found} == {f"P{i}" for i in range(400)}
+    assert len({r.task for r in found}) > 4
