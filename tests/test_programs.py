@@ -7,7 +7,8 @@ from compare import assert_same_rows
 from fixtures import PROGRAM_HEADER, sheet_cells
 from pyspark.sql import functions as F
 
-from tallyspark.plans.layouts import PROGRAM_HEADER_ROW, PROGRAM_SHEET
+from tallyspark.operators.sheets import SheetReader
+from tallyspark.plans.layouts import PROGRAM_COLUMNS, PROGRAM_HEADER_ROW, PROGRAM_SHEET
 from tallyspark.plans.programs import jobs
 from tallyspark.plans.programs.jobs import program_reader
 from tallyspark.plans.reference_sql import reference_sql
@@ -50,3 +51,11 @@ def test_cells_of_one_large_sheet_meet_its_header_in_many_tasks(spark):
             spark.conf.set(name, value)
     assert {r.program for r in found} == {f"P{i}" for i in range(400)}
     assert len({r.task for r in found}) > 4
+
+
+def test_tasks_grow_in_number_with_the_cells(spark):
+    cells = sheet_cells(spark, "a.xlsx", PROGRAM_SHEET, PROGRAM_HEADER_ROW, PROGRAM_HEADER, [["Arts", f"P{i}", 1, 2, 3] for i in range(800)])
+    reader = SheetReader(cells, PROGRAM_SHEET, PROGRAM_HEADER_ROW, PROGRAM_COLUMNS, chunk_rows=4, task_cells=100)
+    found = reader.rows().select("program", F.spark_partition_id().alias("task")).collect()
+    assert sorted(r.program for r in found) == sorted(f"P{i}" for i in range(800))
+    assert len({r.task for r in found}) > 30
