@@ -106,17 +106,20 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     items = benchmark.select("item_id", word_codes("text").alias("codes")).filter(F.size("codes") >= SPAN)
     items = materialize(items.groupBy("codes").agg(F.collect_set("item_id").alias("items")).withColumn("item", F.xxhash64("codes")))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), word_codes("text").alias("codes"), row_key().alias("row"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", row_key().alias("row"))
 
     wanted = stored(_placed(items, "item").withColumnRenamed("place", "item_place"), "item-seeds")
-    hits = _placed(texts, "row").join(wanted, "seed")
+    hits = _placed(texts.select("row", word_codes("text").alias("codes")), "row").join(wanted, "seed")
     shift = F.col("place") - F.col("item_place")
     # Each shift is in two groups, so any two less than DRIFT apart meet in one.
     near = hits.select("row", "item", shift.alias("shift"), F.explode(F.array(F.floor(shift / DRIFT), F.floor(shift / DRIFT) - 1)).alias("near"))
     groups = near.groupBy("row", "item", "near").agg(F.collect_set("shift").alias("shifts")).groupBy("row", "item").agg(F.collect_set("shifts").alias("groups"))
     aligned = stored(groups.join(items.select("item", "items", F.col("codes").alias("item_codes")), "item"), "aligned")
 
-    found = texts.join(aligned, "row").withColumn("share", _share_leaked(F.col("item_codes"), F.col("codes"), F.col("groups")))
+    # Alignments grow in number with the texts, so both are always shuffled.  Texts are shorter than the
+    # codes of their words, and only those with an alignment need codes again.
+    share = let(word_codes("text"), lambda codes: _share_leaked(F.col("item_codes"), codes, F.col("groups")))
+    found = texts.join(aligned.hint("merge"), "row").withColumn("share", share)
     return found.filter(F.col("share").isNotNull()).select("doc_id", "row", F.explode("items").alias("item_id"), "share").distinct()
 
 

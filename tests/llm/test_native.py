@@ -135,3 +135,12 @@ def test_seeds_survive_replaced_words():
     windows = [{start + at for at in mask} for mask in leaks.MASKS for start in range(size - leaks.SPAN + 1)]
     replaced = [set(places) for places in itertools.combinations(range(size), leaks.REPLACED) if not set(places) & set(ends)]
     assert sum(any(not window & places for window in windows) for places in replaced) >= 0.9 * len(replaced)
+
+
+def test_texts_are_shuffled_and_not_their_word_codes(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(9)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "one two three four five six seven eight nine")], "item_id long, text string")
+    plan = leaks.leaked_items(docs, benchmark)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [row" in plan
+    below = plan.split("SortMergeJoin [row")[1].split("Exchange", 1)[1]
+    assert "text" in below and "split(" not in below
