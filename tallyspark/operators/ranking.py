@@ -9,13 +9,17 @@ into ranges at *marks*: the sort keys of rows that a hash of the key picks, one
 Marks depend on the rows alone and not on where tasks run, so every reader of a range, also after a
 lost executor, sees the same rows in it, and the rows are never sorted as a whole.  A group
 of fewer rows has few marks or none, and is then one range.
+
+The number of tasks grows with the number of rows, so the memory of a task does not.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from tallyspark.operators.materialize import materialize
+from tallyspark.operators.tasks import deal
 
 #: Rows per range, on average.
 RANGE_ROWS = 1 << 17
@@ -35,7 +39,7 @@ counts AS (
     SELECT {by} at.o, at.r, sum(count(*)) OVER (PARTITION BY {by} at.o ORDER BY at.r) - count(*) AS before
     FROM (SELECT {by} explode(array({ranges})) AS at FROM placed) GROUP BY {by} at.o, at.r),
 earlier AS (SELECT {by} {earlier} FROM counts {group})
-SELECT {columns}, {positions} FROM placed k JOIN earlier m ON {same}"""
+SELECT {columns}, {found} FROM placed k JOIN earlier m ON {same}"""
 
 
 def rank_within(df: DataFrame, by: list[str], orders: dict[str, list[str]], range_rows: int = RANGE_ROWS) -> DataFrame:
@@ -60,10 +64,13 @@ def rank_within(df: DataFrame, by: list[str], orders: dict[str, list[str]], rang
         ranges=each("struct({i} AS o, _range{i} AS r)"),
         earlier=each("map_from_entries(collect_list(if(o = {i}, struct(r, before), NULL))) AS _before{i}"),
         columns=", ".join(f"k.`{c}`" for c in df.columns),
-        positions=each(
-            "int(m._before{i}[k._range{i}] + row_number() OVER (PARTITION BY "
-            + "".join(f"k.`{c}`, " for c in by)
-            + "k._range{i} ORDER BY k._key{i})) AS `{name}`"
-        ),
+        found=each("k._key{i}, k._range{i}, m._before{i}[k._range{i}] AS _before{i}"),
     )
-    return df.sparkSession.sql(query, rows=materialize(df))
+    rows = materialize(df)
+    ranked, n_rows = df.sparkSession.sql(query, rows=rows), rows.count()
+    for i, name in enumerate(orders):
+        part = [*(f"`{c}`" for c in by), f"_range{i}"]
+        inside = F.row_number().over(Window.partitionBy(*part).orderBy(f"_key{i}"))
+        ranked = deal(ranked, n_rows, range_rows, *part).select("*", (F.col(f"_before{i}") + inside).cast("int").alias(name))
+        ranked = ranked.drop(f"_key{i}", f"_range{i}", f"_before{i}")
+    return ranked

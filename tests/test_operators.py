@@ -155,3 +155,11 @@ def test_rank_over_all_rows(spark):
     got = {r.k: r.pos for r in rank_within(df, [], {"pos": ["-y"]}, range_rows=9).collect()}
     order = sorted(range(100), key=lambda i: -((i * 37) % 101))
     assert got == {k: i + 1 for i, k in enumerate(order)}
+
+
+def test_tasks_grow_in_number_with_the_ranked_rows(spark):
+    df = spark.range(2000).selectExpr("id AS k", "(id * 37) % 2003 AS y").repartition(6)
+    found = rank_within(df, [], {"up": ["y"], "down": ["-y"]}, range_rows=20).select("y", "up", "down", F.spark_partition_id().alias("task")).collect()
+    order = {y: i for i, y in enumerate(sorted(r.y for r in found), 1)}
+    assert all(r.up == order[r.y] and r.down == 2001 - order[r.y] for r in found)
+    assert len({r.task for r in found}) > 30
