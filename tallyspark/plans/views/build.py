@@ -159,7 +159,8 @@ def build_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of all views in six categories with the metadata that each is shown with."""
     specs = extract_specs(spark, data_dir)
     rows = built_view_rows(sheet_cells(spark, data_dir), report_pages(spark, data_dir), specs)
-    return rows.join(view_metadata(specs), ["category", "view"])
+    # One row a view: sent to the rows, as a shuffle by view would bring most of them to a few tasks.
+    return rows.join(F.broadcast(view_metadata(specs)), ["category", "view"])
 
 
 def union_views(spark: SparkSession, data_dir: str) -> DataFrame:

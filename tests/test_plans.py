@@ -9,6 +9,7 @@ from tallyspark.plans.intake import jobs as intake
 from tallyspark.plans.outcomes import jobs as outcomes
 from tallyspark.plans.programs import jobs as programs
 from tallyspark.plans.units import jobs as units
+from tallyspark.plans.views import build
 from tallyspark.plans.views import jobs as views
 from tallyspark.plans.workbooks import jobs as workbooks
 
@@ -43,3 +44,7 @@ def test_scan_is_pruned_and_filtered(spark, small_dir):
     plan = _plan(programs.clean_programs(spark, small_dir))
     assert "PushedFilters: [IsNotNull(sheet), IsNotNull(row_idx), EqualTo(sheet,pivot table by gender)" in plan
     assert "modified_at" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_built_rows_are_not_shuffled_or_sorted_for_their_metadata(spark, small_dir):
+    assert "SortMergeJoin [category#" not in _plan(build.build_views(spark, small_dir))
