@@ -31,6 +31,8 @@ DIMENSIONS = 64
 NEIGHBOURS = 25
 #: Cosines are raised to this power before they weight a vote, as even unlike texts share most directions.
 SHARPNESS = 100
+#: Texts scored at a time; each takes several rows of N_TERMS numbers.
+TEXTS_AT_ONCE = 50
 #: Texts scoring at least this are predicted to be good.
 THRESHOLD = 0.3
 _CLASSES = [b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" ", b"\t\n\v\f\r", b".", b",", b"!?", b"#*$%&|<>", bytes(range(128, 256))]
@@ -158,7 +160,7 @@ def quality_score(spark: SparkSession, model: QualityModel, text: str = "text")
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        parts = [texts[at : at + ROWS_PER_STEP] for at in range(0, len(texts), ROWS_PER_STEP)]
+        parts = [texts[at : at + TEXTS_AT_ONCE] for at in range(0, len(texts), TEXTS_AT_ONCE)]
         return pd.Series(np.concatenate([shared.value.score(np.array([text_terms(t) for t in part])) for part in parts] or [[]]))
 
     return score(utf8(text))

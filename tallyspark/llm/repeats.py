@@ -175,7 +175,8 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         return None if runs is None else without_repeats(text.encode(), runs, length).decode()
 
     repeated = F.col(runs).isNotNull()
-    texts = joined.withColumn(rest, cut(F.when(repeated, F.col("text")), runs))
+    # Spark would move the filter below this step, and so cut every text twice, in two workers a task.
+    texts = joined.withColumn(rest, cut.asNondeterministic()(F.when(repeated, F.col("text")), runs))
     left = texts.filter(~repeated | (F.col(rest) != "")).withColumn("text", F.when(repeated, F.col(rest)).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType

@@ -62,3 +62,9 @@ def test_texts_lose_repeats_and_keep_their_form(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars int")
     got = sorted(map(tuple, repeats.remove_repeats(docs).collect()))
     assert got == [rows[0], (2, "Other\n\nstart tail", "b", 17), rows[3], rows[4]]
+
+
+def test_every_text_is_cut_once(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
+    plan = repeats.remove_repeats(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
