@@ -3,7 +3,9 @@
 A page carries its text and its tables (each a list of rows, each a list of
 cell strings).  Work on one table -- strides, base rows, anchors -- is done
 with array functions on the table itself, so it needs no shuffle; only
-de-duplication and "first page per report" aggregate across rows.
+de-duplication and "first page per report" aggregate across rows.  Pages are
+large, and such aggregates sort them, so they are shuffled first: a task that reads
+a file would otherwise sort all pages of its part of the file at once.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ PAGE_KEY = ["src", "page_idx"]
 
 def distinct_pages(pages: DataFrame, columns: tuple[str, ...] = ("text", "tables")) -> DataFrame:
     """One row per (src, page_idx); repeated copies of a page count once."""
-    return pages.select(*PAGE_KEY, *columns).dropDuplicates(PAGE_KEY)
+    return pages.select(*PAGE_KEY, *columns).repartition(*PAGE_KEY).dropDuplicates(PAGE_KEY)
 
 
 def page_tables(pages: DataFrame) -> DataFrame:
@@ -63,7 +65,7 @@ def first_trigger_pages(pages: DataFrame, triggers: DataFrame, extra: dict[str,
     trig = triggers.select("trigger").distinct()
     hits = pages.join(trig, F.col("text").contains(F.col("trigger")), "inner")
     extra = extra or {}
-    return hits.groupBy("src", "trigger").agg(
+    return hits.repartition("src", "trigger").groupBy("src", "trigger").agg(
         F.min("page_idx").alias("page_idx"),
         *[F.min_by(expr, F.col("page_idx")).alias(name) for name, expr in extra.items()],
     )

@@ -69,7 +69,7 @@ def extracted_rows(pages: DataFrame, specs: DataFrame) -> DataFrame:
 def title_pages(pages: DataFrame, title: str = TITLE_MARKER, marker: str = INSTITUTION_MARKER) -> DataFrame:
     """Per report: the first page containing the title line and the subject read from it."""
     hits = pages.filter(F.col("text").contains(title))
-    return hits.groupBy("src").agg(
+    return hits.repartition("src").groupBy("src").agg(
         F.min("page_idx").alias("title_page"),
         F.min_by(subject_of(F.col("text"), marker), F.col("page_idx")).alias("subject"),
     )

@@ -48,3 +48,11 @@ def test_scan_is_pruned_and_filtered(spark, small_dir):
 
 def test_built_rows_are_not_shuffled_or_sorted_for_their_metadata(spark, small_dir):
     assert "SortMergeJoin [category#" not in _plan(build.build_views(spark, small_dir))
+
+
+def test_pages_are_shuffled_before_they_are_sorted(spark, small_dir):
+    """Else a task sorts all pages of the part of a file that it reads."""
+    for job in (outcomes.outcome_metrics, outcomes.extract_after_anchor, outcomes.parse_numbers, units.units_distribution):
+        for step in _plan(job(spark, small_dir)).split("FileScan")[:-1]:
+            below = step.rpartition("Exchange hashpartitioning")[2]
+            assert "SortAggregate" not in below, job.__name__
